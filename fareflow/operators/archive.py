@@ -101,3 +101,46 @@ def day_over_day_change(archive: DataFrame) -> DataFrame:
             F.lit(100.0) * (F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue"),
         ).alias("revenue_change_pct"),
     )
+
+
+# Reference SQL (DuckDB). Archived fares carry at most two decimals and durations are
+# whole seconds, so exact sums and means are taken in integer cents and seconds.
+
+
+def _sql_measures() -> dict[str, str]:
+    from fareflow.operators.metrics import FARE_CENTS_SQL, half_up_mean_sql
+
+    return {
+        "revenue": f"sum({FARE_CENTS_SQL})::DOUBLE / 100",
+        "avg_fare": half_up_mean_sql(f"sum({FARE_CENTS_SQL})", "count(fare)", 2),
+        "avg_duration_sec": half_up_mean_sql("sum(duration_sec::BIGINT)", "count(duration_sec)", 0),
+    }
+
+
+ARCHIVE_DAY_SCAN_SQL = """SELECT * FROM ride_archive
+WHERE date = (SELECT max(date) - 1 FROM ride_archive)"""
+
+ARCHIVE_DAY_COUNTS_SQL = """SELECT date, sum(copies)::BIGINT AS rows, count(*) AS distinct_rows,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM (SELECT *, count(*) AS copies FROM ride_archive GROUP BY ALL)
+GROUP BY date"""
+
+DAILY_CITY_SUMMARY_SQL = f"""SELECT date, city, count(*) AS rides,
+       {_sql_measures()["revenue"]} AS revenue,
+       {_sql_measures()["avg_fare"]} AS avg_fare,
+       count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+       {_sql_measures()["avg_duration_sec"]} AS avg_duration_sec
+FROM ride_archive GROUP BY date, city"""
+
+CITY_FARE_P95_DAILY_SQL = """SELECT date, city, count(*) AS rides,
+       list_sort(list(fare))[(95 * count(*) + 99) // 100] AS p95_fare, max(fare) AS max_fare
+FROM ride_archive GROUP BY date, city"""
+
+DAY_OVER_DAY_CHANGE_SQL = f"""WITH daily AS (
+    SELECT date, city, count(*) AS rides, {_sql_measures()["revenue"]} AS revenue
+    FROM ride_archive GROUP BY date, city
+)
+SELECT d.date, d.city, d.rides, d.revenue, p.rides AS prev_rides, p.revenue AS prev_revenue,
+       100.0::DOUBLE * (d.rides - p.rides) / p.rides AS rides_change_pct,
+       CASE WHEN p.revenue <> 0 THEN 100.0::DOUBLE * (d.revenue - p.revenue) / p.revenue END AS revenue_change_pct
+FROM daily d LEFT JOIN daily p ON p.city = d.city AND p.date = d.date - 1"""

@@ -36,3 +36,14 @@ def city_variants(metrics: DataFrame) -> DataFrame:
         .where(F.col("spellings") > 1)
         .select("city", "folded", "rows", "events")
     )
+
+
+# Reference SQL (DuckDB).
+
+CITY_VARIANTS_SQL = """WITH per_text AS (
+    SELECT city, count(*) AS rows, sum(events)::BIGINT AS events,
+           lower(trim(nfc_normalize(city))) AS folded
+    FROM minute_metrics WHERE city IS NOT NULL GROUP BY city
+)
+SELECT city, folded, rows, events FROM per_text
+WHERE folded IN (SELECT folded FROM per_text GROUP BY folded HAVING count(*) > 1)"""

@@ -272,3 +272,96 @@ def dashboard_snapshot(
     for frame in panels[1:]:
         result = result.unionByName(frame)
     return result
+
+
+# Reference SQL (DuckDB) for the default dashboard: as_of is the newest window start plus
+# one minute, a 15-minute lookback and no city filter. Means are exact sums divided once.
+
+
+def plain_mean_sql(col: str) -> str:
+    return f"sum({col}::DECIMAL(38,10))::DOUBLE / count({col})"
+
+
+def dashboard_view_sql(minutes: int = DEFAULT_MINUTES) -> str:
+    return f"""view AS (
+    SELECT * FROM minute_metrics
+    WHERE window_start >= (SELECT max(window_start) + INTERVAL 1 MINUTE - INTERVAL {minutes} MINUTE
+                           FROM minute_metrics)
+),
+latest AS (
+    SELECT * FROM view WHERE window_start = (SELECT max(window_start) FROM view)
+)"""
+
+
+INDICATORS_SQL = f"""sum(events)::BIGINT AS total_events, count(DISTINCT city) AS active_cities,
+       {plain_mean_sql("avg_fare")} AS avg_fare, {plain_mean_sql("p95_fare")} AS p95_fare,
+       {plain_mean_sql("avg_duration_sec")} AS avg_duration_sec"""
+
+LOOKBACK_SQL = f"WITH {dashboard_view_sql()} SELECT * FROM view"
+
+CITY_FILTER_SQL = LOOKBACK_SQL
+
+METRICS_SCAN_SQL = f"""WITH {dashboard_view_sql()}
+SELECT timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end,
+       city, events, avg_fare, p95_fare, avg_duration_sec
+FROM view"""
+
+CITY_LIST_SQL = f"""WITH {dashboard_view_sql()}
+SELECT city, (row_number() OVER (ORDER BY city))::INT AS position
+FROM (SELECT DISTINCT city FROM view WHERE city IS NOT NULL)"""
+
+LATEST_SLICE_SQL = f"WITH {dashboard_view_sql()} SELECT * FROM latest"
+
+LATEST_KPIS_SQL = f"""WITH {dashboard_view_sql()}
+SELECT window_start, {INDICATORS_SQL} FROM latest GROUP BY window_start"""
+
+KPIS_BY_WINDOW_SQL = f"SELECT window_start, {INDICATORS_SQL} FROM minute_metrics GROUP BY window_start"
+
+EVENT_RATE_SQL = f"""WITH {dashboard_view_sql()}
+SELECT window_start, city, sum(events)::BIGINT AS events,
+       (row_number() OVER (ORDER BY window_start, city))::INT AS position
+FROM view GROUP BY window_start, city"""
+
+EVENT_RATE_SMOOTHED_SQL = f"""WITH {dashboard_view_sql()},
+rate AS (SELECT window_start, city, sum(events)::BIGINT AS events FROM view GROUP BY ALL)
+SELECT window_start, city, events,
+       avg(events) OVER (PARTITION BY city ORDER BY window_start
+                         ROWS BETWEEN {DEFAULT_ROLLING_ROWS - 1} PRECEDING AND CURRENT ROW) AS events_smoothed
+FROM rate"""
+
+LATEST_CITY_RANKING_SQL = f"""WITH {dashboard_view_sql()}
+SELECT city, sum(events)::BIGINT AS events,
+       (row_number() OVER (ORDER BY sum(events) DESC, city))::INT AS position
+FROM latest GROUP BY city"""
+
+LATEST_CITY_STATS_SQL = f"""WITH {dashboard_view_sql()}
+SELECT city, {plain_mean_sql("avg_fare")} AS avg_fare, {plain_mean_sql("p95_fare")} AS p95_fare,
+       {plain_mean_sql("avg_duration_sec")} AS avg_duration_sec
+FROM latest GROUP BY city"""
+
+DURATION_BY_CITY_SQL = f"""WITH {dashboard_view_sql()},
+per_city AS (SELECT city, {plain_mean_sql("avg_duration_sec")} AS avg_duration_sec FROM view GROUP BY city)
+SELECT city, avg_duration_sec,
+       (row_number() OVER (ORDER BY avg_duration_sec ASC NULLS LAST, city))::INT AS position
+FROM per_city"""
+
+MINUTE_CITY_HEATMAP_SQL = f"""WITH {dashboard_view_sql()}
+SELECT strftime(timezone('UTC', window_start), '%H:%M') AS minute, city, sum(events)::BIGINT AS events
+FROM view GROUP BY ALL"""
+
+
+def recent_rows_sql(n: int = DEFAULT_LISTING_ROWS, keep: str = "oldest") -> str:
+    kept = f"rn > total - {n}" if keep == "oldest" else f"rn <= {n}"
+    shift = f"greatest(total - {n}, 0)" if keep == "oldest" else "0"
+    return f"""WITH {dashboard_view_sql()},
+listed AS (
+    SELECT *, row_number() OVER (ORDER BY window_start DESC, city, window_end) AS rn, count(*) OVER () AS total
+    FROM view
+)
+SELECT window_start, window_end, city, events, avg_fare, p95_fare, avg_duration_sec,
+       (rn - {shift})::INT AS position
+FROM listed WHERE {kept}"""
+
+
+RECENT_ROWS_SQL = recent_rows_sql(keep="oldest")
+RECENT_ROWS_NEWEST_SQL = recent_rows_sql(keep="newest")

@@ -53,3 +53,21 @@ def batch_row_counts(updates: DataFrame) -> DataFrame:
         F.count_distinct(*METRIC_KEY).alias("keys"),
         F.min("written_at").alias("first_written_at"),
     )
+
+
+# Reference SQL (DuckDB).
+
+SINK_UPSERT_SQL = """SELECT window_start, window_end, city, events, avg_fare, p95_fare, avg_duration_sec, batch_id
+FROM (SELECT *, row_number() OVER (PARTITION BY window_start, window_end, city
+                                   ORDER BY batch_id DESC, written_at DESC) AS rn
+      FROM metric_updates)
+WHERE rn = 1"""
+
+METRICS_AS_OF_BATCH_SQL = SINK_UPSERT_SQL
+
+HISTORY_DEDUP_SQL = "SELECT DISTINCT * FROM metric_updates"
+
+BATCH_ROW_COUNTS_SQL = """SELECT batch_id, count(*) AS rows, sum(copies)::BIGINT AS written_rows,
+       count(DISTINCT (window_start, window_end, city)) AS keys, min(written_at) AS first_written_at
+FROM (SELECT *, count(*) AS copies FROM metric_updates GROUP BY ALL)
+GROUP BY batch_id"""

@@ -162,3 +162,110 @@ def ingest_counts(messages: DataFrame) -> DataFrame:
         )
         .withColumn("rejected", F.col("records") - F.col("kept"))
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ------------------
+#
+# The same cleaning rules stated in SQL, used by the tests to check the DataFrame
+# operators. Payload bytes 0xFF and 0xFE (never valid UTF-8) become U+FFFD;
+# times must match ISO-8601 with a zone; typed fields must have a fitting JSON type.
+
+
+def _sql_instant(text: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({text}, "
+        r"'\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})') "
+        f"THEN try_cast({text} AS TIMESTAMPTZ) END"
+    )
+
+
+def _sql_integer(field: str) -> str:
+    return (
+        f"CASE WHEN json_type(j, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN try_cast(json_extract_string(j, '$.{field}') AS BIGINT) END"
+    )
+
+
+PARSED_RECORDS_CTE = f"""
+landed AS (
+    SELECT DISTINCT topic_partition, msg_offset, broker_ts, value FROM ride_messages
+),
+decoded AS (
+    SELECT topic_partition, msg_offset, broker_ts, value,
+           CASE WHEN value IS NULL THEN NULL
+                ELSE coalesce(try(decode(value)),
+                              try(decode(unhex(replace(replace(replace(
+                                  regexp_replace(hex(value), '(..)', '\\1 ', 'g'),
+                                  'FF ', 'EFBFBD '), 'FE ', 'EFBFBD '), ' ', '')))))
+           END AS payload
+    FROM landed
+),
+parsed AS (
+    SELECT *, CASE WHEN json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+                   THEN payload::JSON END AS j
+    FROM decoded
+),
+fields AS (
+    SELECT topic_partition, msg_offset, broker_ts, value, payload, j,
+           json_extract_string(j, '$.event_time') AS event_time_text,
+           {_sql_integer("ride_id")} AS ride_id,
+           {_sql_integer("driver_id")} AS driver_id,
+           json_extract_string(j, '$.city') AS city,
+           json_extract_string(j, '$.pickup_ts') AS pickup_text,
+           json_extract_string(j, '$.dropoff_ts') AS dropoff_text,
+           CASE WHEN json_type(j, '$.fare') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN try_cast(json_extract_string(j, '$.fare') AS DOUBLE) END AS fare,
+           json_extract_string(j, '$.status') AS status
+    FROM parsed
+)"""
+
+CLEAN_RECORDS_CTE = f"""{PARSED_RECORDS_CTE},
+typed AS (
+    SELECT topic_partition, msg_offset, broker_ts, value, payload, j,
+           {_sql_instant("event_time_text")} AS event_time,
+           ride_id, driver_id, city,
+           {_sql_instant("pickup_text")} AS pickup_ts,
+           {_sql_instant("dropoff_text")} AS dropoff_ts,
+           fare, status
+    FROM fields
+),
+clean AS (
+    SELECT topic_partition, msg_offset, broker_ts,
+           event_time, ride_id, driver_id, city, pickup_ts, dropoff_ts, fare, status,
+           (epoch_us(dropoff_ts) // 1000000 - epoch_us(pickup_ts) // 1000000)::DOUBLE AS duration_sec
+    FROM typed
+    WHERE event_time IS NOT NULL AND city IS NOT NULL AND fare IS NOT NULL
+)"""
+
+CLEAN_RIDES_SQL = f"""WITH {CLEAN_RECORDS_CTE}
+SELECT event_time, ride_id, driver_id, city, pickup_ts, dropoff_ts, fare, status, duration_sec FROM clean"""
+
+PARSE_PAYLOADS_SQL = f"""WITH {PARSED_RECORDS_CTE}
+SELECT topic_partition, msg_offset, event_time_text AS event_time, ride_id, driver_id, city,
+       pickup_text AS pickup_ts, dropoff_text AS dropoff_ts, fare, status
+FROM fields"""
+
+REJECTED_MESSAGES_SQL = f"""WITH {CLEAN_RECORDS_CTE}
+SELECT topic_partition, msg_offset, broker_ts,
+       CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'no_payload'
+            WHEN j IS NULL THEN 'not_json'
+            WHEN event_time IS NULL THEN 'bad_event_time'
+            WHEN city IS NULL THEN 'no_city'
+            ELSE 'bad_fare' END AS reason,
+       payload
+FROM typed
+WHERE NOT (event_time IS NOT NULL AND city IS NOT NULL AND fare IS NOT NULL)"""
+
+INGEST_COUNTS_SQL = f"""WITH {CLEAN_RECORDS_CTE},
+per_record AS (
+    SELECT topic_partition, msg_offset,
+           timezone('UTC', date_trunc('hour', timezone('UTC', broker_ts))) AS hour_start,
+           count(*) AS copies
+    FROM ride_messages GROUP BY ALL
+)
+SELECT r.topic_partition, r.hour_start, sum(r.copies)::BIGINT AS rows, count(*) AS records,
+       count(*) FILTER (WHERE r.copies > 1) AS landed_twice,
+       count(c.msg_offset) AS kept, count(*) - count(c.msg_offset) AS rejected
+FROM per_record r
+LEFT JOIN clean c ON c.topic_partition = r.topic_partition AND c.msg_offset = r.msg_offset
+GROUP BY r.topic_partition, r.hour_start"""

@@ -42,3 +42,9 @@ def write_messages_kafka(messages: DataFrame, bootstrap_servers: str, topic: str
         .option("topic", topic)
         .save()
     )
+
+
+# Reference SQL (DuckDB): a lossless round trip returns the archive's nine ride columns.
+
+PUBLISH_ROUNDTRIP_SQL = """SELECT event_time, ride_id, driver_id, city, pickup_ts, dropoff_ts, fare, status, duration_sec
+FROM ride_archive"""

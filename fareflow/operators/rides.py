@@ -155,3 +155,78 @@ def cancellation_rate_by_city(messages: DataFrame) -> DataFrame:
         )
         .withColumn("cancel_rate", F.col("cancelled") / F.col("rides"))
     )
+
+
+# Reference SQL (DuckDB) over the clean-ride CTE of the ingest module.
+
+
+def _with_clean(body: str) -> str:
+    from fareflow.operators.ingest import CLEAN_RECORDS_CTE
+
+    return f"WITH {CLEAN_RECORDS_CTE}\n{body}"
+
+
+def _hour(col: str) -> str:
+    return f"timezone('UTC', date_trunc('hour', timezone('UTC', {col})))"
+
+
+def _cents_mean(count: str = "count(fare)") -> str:
+    from fareflow.operators.metrics import FARE_CENTS_SQL, half_up_mean_sql
+
+    return half_up_mean_sql(f"sum({FARE_CENTS_SQL})", count, 2)
+
+
+LATE_ARRIVAL_PROFILE_SQL = _with_clean(f"""
+, lagged AS (SELECT city, {_hour("event_time")} AS hour_start,
+                    (epoch_us(broker_ts) - epoch_us(event_time)) / 1e6 AS lag FROM clean)
+SELECT city, hour_start, count(*) AS rides, max(lag) AS max_lag_sec,
+       count(*) FILTER (WHERE lag > 30) AS late_30s, count(*) FILTER (WHERE lag > 300) AS late_5m,
+       count(*) FILTER (WHERE lag > 3600) AS late_1h,
+       count(*) FILTER (WHERE lag > 30) / count(*) AS share_late_30s
+FROM lagged GROUP BY city, hour_start""")
+
+REPEATED_RIDES_SQL = _with_clean("""
+SELECT ride_id, count(*) AS copies,
+       count(DISTINCT {'e': event_time, 'r': ride_id, 'd': driver_id, 'c': city, 'p': pickup_ts,
+                       'o': dropoff_ts, 'f': fare, 's': status, 'u': duration_sec}) = 1 AS identical,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM clean WHERE ride_id IS NOT NULL
+GROUP BY ride_id HAVING count(*) >= 2""")
+
+SUSPECT_RIDES_SQL = _with_clean(r"""
+, flagged AS (
+    SELECT topic_partition, msg_offset, event_time, city, fare, duration_sec,
+           regexp_full_match(city, '\s*') AS empty_city, fare < 0 AS negative_fare,
+           coalesce(duration_sec < 0, false) AS negative_duration, duration_sec IS NULL AS no_duration
+    FROM clean
+)
+SELECT * FROM flagged WHERE empty_city OR negative_fare OR negative_duration OR no_duration""")
+
+RIDES_PER_MINUTE_BY_STATUS_SQL = _with_clean("""
+SELECT timezone('UTC', date_trunc('minute', timezone('UTC', event_time))) AS window_start, city, status,
+       count(*) AS rides, sum(round(fare * 100)::BIGINT)::DOUBLE / 100 AS revenue
+FROM clean GROUP BY ALL""")
+
+STATUS_LAST_HOUR_SQL = _with_clean(f"""
+, bounds AS (SELECT max(event_time) AS as_of FROM clean)
+SELECT status, count(*) AS rides, {_cents_mean()} AS avg_fare
+FROM clean, bounds
+WHERE event_time > as_of - INTERVAL 1 HOUR AND event_time <= as_of
+GROUP BY status""")
+
+REVENUE_TREND_SQL = _with_clean(f"""
+, hourly AS (
+    SELECT {_hour("event_time")} AS hour_start, city, count(*) AS rides,
+           sum(round(fare * 100)::BIGINT) AS cents, {_cents_mean()} AS avg_fare
+    FROM clean GROUP BY ALL
+)
+SELECT hour_start, city, rides, cents::DOUBLE / 100 AS revenue, avg_fare,
+       (sum(cents) OVER (PARTITION BY city, CAST(timezone('UTC', hour_start) AS DATE)
+                         ORDER BY hour_start))::DOUBLE / 100 AS day_revenue_to_date
+FROM hourly""")
+
+CANCELLATION_RATE_BY_CITY_SQL = _with_clean(f"""
+SELECT {_hour("event_time")} AS hour_start, city, count(*) AS rides,
+       count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+       count(*) FILTER (WHERE status = 'cancelled') / count(*) AS cancel_rate
+FROM clean GROUP BY ALL""")
