@@ -19,3 +19,10 @@ def hour_start(ts: Column | str) -> Column:
 def minute_label(ts: Column | str) -> Column:
     """24-hour ``HH:mm`` clock label in UTC; the date is dropped."""
     return F.date_format(ts, "HH:mm")
+
+
+def tumbling_start(ts: Column | str, seconds: int) -> Column:
+    """Start of the epoch-aligned tumbling interval of ``seconds`` holding ``ts``."""
+    size = int(seconds) * 1_000_000
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(size)))

@@ -200,3 +200,68 @@ def metrics_as_of_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return history.batch_row_counts(_updates(spark, root))
+
+
+# Jobs that write ----------------------------------------------------------------------
+
+
+def archive_compact(spark: SparkSession, root: str) -> DataFrame:
+    """Compact yesterday's archive day into a new compacted root; return that day read back."""
+    from fareflow.plans import compaction
+    from fareflow.session import run_folder
+
+    use_utc(spark)
+    source = tables.table_path(root, tables.RIDE_ARCHIVE)
+    target = run_folder(spark, "compacted-archive")
+    compaction.compact_day(spark, source, target)
+    day = archive_ops.default_scan_day(spark.read.parquet(source))
+    return compaction.read_compacted(spark, target, day)
+
+
+def archive_compact_all(spark: SparkSession, root: str) -> DataFrame:
+    """Compact every archive day into a new compacted root; return the whole root read back."""
+    from fareflow.plans import compaction
+    from fareflow.session import run_folder
+
+    use_utc(spark)
+    source = tables.table_path(root, tables.RIDE_ARCHIVE)
+    target = run_folder(spark, "compacted-archive")
+    compaction.compact_all(spark, source, target)
+    return compaction.read_compacted(spark, target)
+
+
+def backfill_metrics_from_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill the keyed metrics table (a new one under the shared root) from the archive."""
+    from fareflow.plans.backfill import backfill_metrics
+    from fareflow.session import run_folder
+
+    table_root = run_folder(spark, "metrics-table")
+    return backfill_metrics(spark, _archive(spark, root), table_root)
+
+
+def publish_rides(spark: SparkSession, root: str) -> DataFrame:
+    """Encode the archive as ride messages, write them as text files, return them read back."""
+    from pyspark.sql import functions as F
+
+    from fareflow.session import run_folder
+
+    messages = publish.encode_rides(_archive(spark, root))
+    folder = run_folder(spark, "published-rides")
+    publish.write_messages_text(messages, folder)
+    return spark.read.text(folder).select(F.lit(None).cast("binary").alias("msg_key"), "value")
+
+
+def history_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Store the update history by batch_id, each batch once; return it read back."""
+    from fareflow.plans.history_store import store_history
+    from fareflow.session import run_folder
+
+    folder = run_folder(spark, "metric-history")
+    return store_history(spark, _updates(spark, root), folder)
+
+
+def stream_late_data(spark: SparkSession, root: str) -> DataFrame:
+    """Rides the one-minute-batch, 30-second-watermark metrics stream drops as late."""
+    from fareflow.streaming.replay import late_rides
+
+    return late_rides(_messages(spark, root))

@@ -144,3 +144,5 @@ SELECT d.date, d.city, d.rides, d.revenue, p.rides AS prev_rides, p.revenue AS p
        100.0::DOUBLE * (d.rides - p.rides) / p.rides AS rides_change_pct,
        CASE WHEN p.revenue <> 0 THEN 100.0::DOUBLE * (d.revenue - p.revenue) / p.revenue END AS revenue_change_pct
 FROM daily d LEFT JOIN daily p ON p.city = d.city AND p.date = d.date - 1"""
+
+ARCHIVE_ALL_ROWS_SQL = "SELECT * FROM ride_archive"

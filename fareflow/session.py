@@ -56,22 +56,19 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir``, which a cluster points at shared
-    storage. Only a local-mode session without the setting gets a fresh
-    private folder, recorded back into the session.
+    storage, or from a checkpoint folder already set on the context. Only a
+    local-mode session with neither gets a fresh private folder.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_DIR_CONF, None
-    )
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_DIR_CONF} is not set; point it at shared storage visible to all executors"
-            )
-        root = tempfile.mkdtemp(prefix="fareflow-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_DIR_CONF, None) or sc.getCheckpointDir()
+    if root:
+        return root
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            f"{CHECKPOINT_DIR_CONF} is not set; point it at shared storage visible to all executors"
+        )
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="fareflow-"))
+    return sc.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
