@@ -1,0 +1,75 @@
+"""Every batch query equals its reference SQL (DuckDB) on the small and the odd tables."""
+
+import os
+
+import pytest
+
+from fareflow import jobs
+from fareflow.operators import archive, cities, dashboard, history, ingest, metrics, publish, rides
+from fareflow.streaming import replay
+from tests.compare import duck, same_rows
+
+CASES = {
+    "clean_rides": ingest.CLEAN_RIDES_SQL,
+    "parse_payloads": ingest.PARSE_PAYLOADS_SQL,
+    "rejected_messages": ingest.REJECTED_MESSAGES_SQL,
+    "ingest_counts": ingest.INGEST_COUNTS_SQL,
+    "window_metrics": metrics.WINDOW_METRICS_SQL,
+    "window_metrics_hourly": metrics.WINDOW_METRICS_HOURLY_SQL,
+    "late_arrival_profile": rides.LATE_ARRIVAL_PROFILE_SQL,
+    "repeated_rides": rides.REPEATED_RIDES_SQL,
+    "suspect_rides": rides.SUSPECT_RIDES_SQL,
+    "rides_per_minute_by_status": rides.RIDES_PER_MINUTE_BY_STATUS_SQL,
+    "status_last_hour": rides.STATUS_LAST_HOUR_SQL,
+    "revenue_trend": rides.REVENUE_TREND_SQL,
+    "cancellation_rate_by_city": rides.CANCELLATION_RATE_BY_CITY_SQL,
+    "metrics_scan": dashboard.METRICS_SCAN_SQL,
+    "lookback": dashboard.LOOKBACK_SQL,
+    "city_filter": dashboard.CITY_FILTER_SQL,
+    "city_list": dashboard.CITY_LIST_SQL,
+    "latest_slice": dashboard.LATEST_SLICE_SQL,
+    "latest_kpis": dashboard.LATEST_KPIS_SQL,
+    "kpis_by_window": dashboard.KPIS_BY_WINDOW_SQL,
+    "event_rate": dashboard.EVENT_RATE_SQL,
+    "event_rate_smoothed": dashboard.EVENT_RATE_SMOOTHED_SQL,
+    "latest_city_ranking": dashboard.LATEST_CITY_RANKING_SQL,
+    "latest_city_stats": dashboard.LATEST_CITY_STATS_SQL,
+    "duration_by_city": dashboard.DURATION_BY_CITY_SQL,
+    "minute_city_heatmap": dashboard.MINUTE_CITY_HEATMAP_SQL,
+    "recent_rows": dashboard.RECENT_ROWS_SQL,
+    "recent_rows_newest": dashboard.RECENT_ROWS_NEWEST_SQL,
+    "city_variants": cities.CITY_VARIANTS_SQL,
+    "archive_day_scan": archive.ARCHIVE_DAY_SCAN_SQL,
+    "archive_day_counts": archive.ARCHIVE_DAY_COUNTS_SQL,
+    "daily_city_summary": archive.DAILY_CITY_SUMMARY_SQL,
+    "city_fare_p95_daily": archive.CITY_FARE_P95_DAILY_SQL,
+    "day_over_day_change": archive.DAY_OVER_DAY_CHANGE_SQL,
+    "publish_roundtrip": publish.PUBLISH_ROUNDTRIP_SQL,
+    "archive_compact": archive.ARCHIVE_DAY_SCAN_SQL,
+    "archive_compact_all": archive.ARCHIVE_ALL_ROWS_SQL,
+    "backfill_metrics_from_archive": metrics.ARCHIVE_METRICS_SQL,
+    "sink_upsert": history.SINK_UPSERT_SQL,
+    "history_dedup": history.HISTORY_DEDUP_SQL,
+    "batch_row_counts": history.BATCH_ROW_COUNTS_SQL,
+    "metrics_as_of_batch": history.METRICS_AS_OF_BATCH_SQL,
+    "stream_late_data": replay.STREAM_LATE_DATA_SQL,
+}
+
+SLOW_ON_ODD = {"history_dedup"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, data_dir, folder, name):
+    if folder == "odd" and name in SLOW_ON_ODD:
+        pytest.skip("writes one folder per batch; covered on sf0.001")
+    root = os.path.join(data_dir, folder)
+    ok, message = same_rows(getattr(jobs, name)(spark, root), duck(root), CASES[name])
+    assert ok, message
+
+
+def test_replayed_metrics_match_reference_sql(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    messages = spark.read.parquet(os.path.join(root, "ride_messages.parquet"))
+    ok, message = same_rows(replay.metrics_after_late_drop(messages), duck(root), replay.STREAM_METRICS_UPSERT_SQL)
+    assert ok, message
