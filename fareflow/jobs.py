@@ -19,7 +19,7 @@ from fareflow.sources import tables
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return tables.ride_messages(use_utc(spark), root)
+    return tables.spread_small_scan(tables.ride_messages(use_utc(spark), root))
 
 
 def _archive(spark: SparkSession, root: str) -> DataFrame:

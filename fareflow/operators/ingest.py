@@ -31,8 +31,15 @@ from fareflow.schema import CLEAN_COLUMNS, PAYLOAD_FIELDS, RECORD_KEY
 
 
 def _parsed(messages: DataFrame, *keep: str) -> DataFrame:
-    """Landed rows with the payload parsed into a struct column ``p``."""
-    return messages.select(*keep, parse_payload(decode_utf8(F.col("value"))).alias("p"))
+    """Landed rows with the payload parsed into a struct column ``p``, once per row.
+
+    The struct comes out of a one-element ``inline`` generator. Filters on the
+    parsed fields cannot be pushed below a generator, so the optimizer never
+    copies the JSON parse into a filter condition (which would parse each
+    payload again per predicate).
+    """
+    parsed = parse_payload(decode_utf8(F.col("value")))
+    return messages.select(*keep, F.inline(F.array(F.struct(parsed.alias("p")))))
 
 
 def _typed(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -73,18 +80,24 @@ def clean_message_stream(messages: DataFrame, *keep: str) -> DataFrame:
     return type_and_clean(_parsed(messages, *keep), *keep)
 
 
-def clean_records(messages: DataFrame) -> DataFrame:
-    """Clean rides with their record identity and arrival time, one row per record.
+def clean_records(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Clean rides with their record identity, one row per record.
 
-    Columns: topic_partition, msg_offset, broker_ts and the nine clean ride columns.
+    Columns: topic_partition, msg_offset and ``columns`` (default: broker_ts and
+    the nine clean ride columns). Landing copies of a record are whole-row
+    copies, so de-duplicating the projected rows is de-duplicating records; it
+    runs as a hash aggregate and shuffles only the columns the caller needs.
     """
+    wanted = columns if columns is not None else ["broker_ts", *CLEAN_COLUMNS]
     keep = ("topic_partition", "msg_offset", "broker_ts")
-    return clean_message_stream(messages, *keep).dropDuplicates(RECORD_KEY)
+    clean = clean_message_stream(messages, *keep)
+    return clean.select(*dict.fromkeys([*RECORD_KEY, *wanted])).distinct()
 
 
-def clean_rides(messages: DataFrame) -> DataFrame:
-    """The nine clean ride columns, one row per kept record."""
-    return clean_records(messages).select(*CLEAN_COLUMNS)
+def clean_rides(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The clean ride columns (default all nine), one row per kept record."""
+    wanted = columns if columns is not None else CLEAN_COLUMNS
+    return clean_records(messages, wanted).select(*wanted)
 
 
 def clean_payloads(values: DataFrame, value_col: str = "value") -> DataFrame:
@@ -106,13 +119,13 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
 
 
 def rejection_reason(value: Column, text: Column, p: Column) -> Column:
-    """First reason a message fails cleaning, or NULL when it is kept."""
+    """First reason a message fails cleaning, for a message known to be rejected."""
     return (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("no_payload"))
         .when(~is_json_object(text), F.lit("not_json"))
         .when(parse_instant(p.getField("event_time")).isNull(), F.lit("bad_event_time"))
         .when(p.getField("city").isNull(), F.lit("no_city"))
-        .when(p.getField("fare").isNull(), F.lit("bad_fare"))
+        .otherwise(F.lit("bad_fare"))
     )
 
 
@@ -121,18 +134,20 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
     Columns: topic_partition, msg_offset, broker_ts, reason, payload (the value as
     UTF-8 text, invalid bytes as U+FFFD). Exactly the records that
-    :func:`clean_records` does not keep, each once.
+    :func:`clean_records` does not keep, each once. Rows are first split by the
+    cleaning rule on the single parse; only rejected rows (a small share) are
+    classified, which reads their text a second time.
     """
+    parsed = _parsed(messages, *RECORD_KEY, "broker_ts", "value")
+    kept = is_clean(parse_instant(F.col("p.event_time")), F.col("p.city"), F.col("p.fare"))
+    rejected = parsed.where(~kept)
     text = decode_utf8(F.col("value"))
-    staged = messages.select(
-        *RECORD_KEY, "broker_ts", "value", text.alias("payload"), parse_payload(text).alias("p")
-    )
-    reason = rejection_reason(F.col("value"), F.col("payload"), F.col("p"))
-    return (
-        staged.select(*RECORD_KEY, "broker_ts", reason.alias("reason"), "payload")
-        .where(F.col("reason").isNotNull())
-        .dropDuplicates(RECORD_KEY)
-    )
+    return rejected.select(
+        *RECORD_KEY,
+        "broker_ts",
+        rejection_reason(F.col("value"), text, F.col("p")).alias("reason"),
+        text.alias("payload"),
+    ).dropDuplicates(RECORD_KEY)
 
 
 def ingest_counts(messages: DataFrame) -> DataFrame:

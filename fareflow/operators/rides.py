@@ -25,7 +25,7 @@ def late_arrival_profile(messages: DataFrame) -> DataFrame:
     lag is broker_ts minus event_time in seconds (microsecond precision,
     negative when the event time is later than arrival).
     """
-    rides = clean_records(messages)
+    rides = clean_records(messages, ["broker_ts", "event_time", "city"])
     lag = (F.unix_micros("broker_ts") - F.unix_micros("event_time")) / F.lit(1e6)
     staged = rides.select("city", hour_start("event_time").alias("hour_start"), lag.alias("lag"))
     return (
@@ -48,7 +48,7 @@ def repeated_rides(messages: DataFrame) -> DataFrame:
     and largest row of the group, which aggregates map-side, so a hot ride id
     needs no per-group collection.
     """
-    rides = clean_records(messages).select(*CLEAN_COLUMNS).where(F.col("ride_id").isNotNull())
+    rides = clean_records(messages, CLEAN_COLUMNS).select(*CLEAN_COLUMNS).where(F.col("ride_id").isNotNull())
     row = F.struct(*CLEAN_COLUMNS)
     grouped = rides.groupBy("ride_id").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -72,7 +72,7 @@ def suspect_rides(messages: DataFrame) -> DataFrame:
     empty_city: '' or only white space; negative_fare; negative_duration;
     no_duration. Case and Unicode form of the city are not issues.
     """
-    rides = clean_records(messages)
+    rides = clean_records(messages, ["event_time", "city", "fare", "duration_sec"])
     flags = rides.select(
         *RECORD_KEY,
         "event_time",
@@ -91,7 +91,7 @@ def suspect_rides(messages: DataFrame) -> DataFrame:
 
 def rides_per_minute_by_status(messages: DataFrame) -> DataFrame:
     """Rides and revenue per UTC minute, exact city and exact status (NULL is a group)."""
-    rides = clean_records(messages)
+    rides = clean_records(messages, ["event_time", "city", "status", "fare"])
     return (
         rides.groupBy(F.date_trunc("minute", "event_time").alias("window_start"), "city", "status")
         .agg(F.count(F.lit(1)).alias("rides"), exact_sum_2dp("fare").alias("revenue"))
@@ -103,7 +103,7 @@ def status_last_hour(messages: DataFrame, as_of: dt.datetime | str | Column | No
 
     ``as_of`` defaults to the newest clean event time (a scalar subquery).
     """
-    rides = clean_records(messages)
+    rides = clean_records(messages, ["event_time", "status", "fare"])
     if as_of is None:
         end = rides.select(F.max("event_time")).scalar()
     elif isinstance(as_of, Column):
@@ -124,7 +124,7 @@ def revenue_trend(messages: DataFrame) -> DataFrame:
     Hourly sums stay exact decimals until the running day total is taken over
     the (city, day) window, at most 24 rows each, and only then are rounded.
     """
-    rides = clean_records(messages)
+    rides = clean_records(messages, ["event_time", "city", "fare"])
     fare = F.col("fare").try_cast(EXACT_DECIMAL)
     hourly = rides.groupBy(hour_start("event_time").alias("hour_start"), "city").agg(
         F.count(F.lit(1)).alias("rides"),
@@ -146,7 +146,7 @@ def revenue_trend(messages: DataFrame) -> DataFrame:
 
 def cancellation_rate_by_city(messages: DataFrame) -> DataFrame:
     """Share of rides with status exactly 'cancelled' per UTC hour and city."""
-    rides = clean_records(messages)
+    rides = clean_records(messages, ["event_time", "city", "status"])
     return (
         rides.groupBy(hour_start("event_time").alias("hour_start"), "city")
         .agg(

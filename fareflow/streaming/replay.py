@@ -27,7 +27,7 @@ def rides_with_watermark(
 ) -> DataFrame:
     """Clean records with their batch start, window bounds and their batch's watermark."""
     window_start = tumbling_start("event_time", window_sec)
-    rides = clean_records(messages).select(
+    rides = clean_records(messages, ["broker_ts", *CLEAN_COLUMNS]).select(
         *RECORD_KEY,
         *CLEAN_COLUMNS,
         tumbling_start("broker_ts", batch_sec).alias("batch_start"),
