@@ -265,3 +265,24 @@ def stream_late_data(spark: SparkSession, root: str) -> DataFrame:
     from fareflow.streaming.replay import late_rides
 
     return late_rides(_messages(spark, root))
+
+
+# Insights -----------------------------------------------------------------------------
+
+
+def rate_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    from fareflow.operators.insights import rate_anomalies as anomalies
+
+    return anomalies(_metrics(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from fareflow.operators.insights import demand_forecast as forecast
+
+    return forecast(_metrics(spark, root))
+
+
+def driver_recommendation(spark: SparkSession, root: str) -> DataFrame:
+    from fareflow.operators.insights import driver_recommendation as recommend
+
+    return recommend(_archive(spark, root))
