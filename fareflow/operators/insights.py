@@ -151,7 +151,7 @@ def driver_recommendation(archive: DataFrame, min_drivers: int = 3) -> DataFrame
     cities with at least ``min_drivers`` drivers at that hour take part.
     """
     texts = archive.select("city").distinct().withColumn("area", fold_city(F.col("city")))
-    rides = archive.join(F.broadcast(texts), "city").select(
+    rides = archive.join(texts, "city").select(
         "area", F.hour("event_time").alias("hour_of_day"), "driver_id"
     )
     supply = rides.groupBy("hour_of_day", "area").agg(
