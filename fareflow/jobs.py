@@ -286,3 +286,14 @@ def driver_recommendation(spark: SparkSession, root: str) -> DataFrame:
     from fareflow.operators.insights import driver_recommendation as recommend
 
     return recommend(_archive(spark, root))
+
+
+def late_rides_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Late rides per one-minute micro-batch under a 30-second watermark."""
+    from fareflow.streaming.replay import late_rides_by_batch as per_batch
+
+    return per_batch(_messages(spark, root))
+
+
+def driver_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    return archive_ops.driver_activity_daily(_archive(spark, root))

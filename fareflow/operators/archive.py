@@ -146,3 +146,24 @@ SELECT d.date, d.city, d.rides, d.revenue, p.rides AS prev_rides, p.revenue AS p
 FROM daily d LEFT JOIN daily p ON p.city = d.city AND p.date = d.date - 1"""
 
 ARCHIVE_ALL_ROWS_SQL = "SELECT * FROM ride_archive"
+
+
+def driver_activity_daily(archive: DataFrame) -> DataFrame:
+    """Per driver and date: rides, distinct city texts served, revenue and cancelled share.
+
+    Rides without a driver id are left out. Revenue is the exact fare sum,
+    half-up to 2 decimals; ``cancelled_share`` counts status exactly 'cancelled'.
+    """
+    rides = archive.where(F.col("driver_id").isNotNull())
+    return rides.groupBy("date", "driver_id").agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.count_distinct("city").alias("cities"),
+        exact_sum_2dp("fare").alias("revenue"),
+        (F.count_if(F.col("status") == "cancelled") / F.count(F.lit(1))).alias("cancelled_share"),
+    )
+
+
+DRIVER_ACTIVITY_DAILY_SQL = """SELECT date, driver_id, count(*) AS rides, count(DISTINCT city) AS cities,
+       sum(round(fare * 100)::BIGINT)::DOUBLE / 100 AS revenue,
+       count(*) FILTER (WHERE status = 'cancelled') / count(*) AS cancelled_share
+FROM ride_archive WHERE driver_id IS NOT NULL GROUP BY date, driver_id"""

@@ -149,13 +149,21 @@ def driver_recommendation(archive: DataFrame, min_drivers: int = 3) -> DataFrame
     is the city with the most rides per driver at that hour, if that beats the
     current city; ``expected_gain_pct`` is the relative improvement. Only
     cities with at least ``min_drivers`` drivers at that hour take part.
+
+    Rides are first counted per (city text, hour, driver) with map-side
+    combining, so a busy city never reaches one task as raw rows; folding and
+    the join then work on that much smaller table.
     """
-    texts = archive.select("city").distinct().withColumn("area", fold_city(F.col("city")))
-    rides = archive.join(texts, "city").select(
-        "area", F.hour("event_time").alias("hour_of_day"), "driver_id"
-    )
-    supply = rides.groupBy("hour_of_day", "area").agg(
-        F.count(F.lit(1)).alias("rides"), F.count_distinct("driver_id").alias("drivers")
+    per_text = archive.groupBy("city", F.hour("event_time").alias("hour_of_day"), "driver_id").agg(
+        F.count(F.lit(1)).alias("rides")
+    )
+    # Non-nullable by construction, so no inferred not-null filter drags the
+    # Python fold below the distinct (it must run once per distinct text).
+    area = F.coalesce(fold_city(F.col("city")), F.lit(""))
+    texts = per_text.select("city").distinct().withColumn("area", area)
+    per_area = per_text.join(texts, "city")
+    supply = per_area.groupBy("hour_of_day", "area").agg(
+        F.sum("rides").alias("rides"), F.count_distinct("driver_id").alias("drivers")
     )
     supply = supply.where(F.col("drivers") >= min_drivers).withColumn(
         "rides_per_driver", F.col("rides") / F.col("drivers")

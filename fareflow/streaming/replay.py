@@ -151,3 +151,30 @@ STREAM_ARCHIVE_SQL = _archive_sql()
 
 # Running totals written per batch by the update-mode history sink.
 STREAM_METRICS_HISTORY_SQL = _history_sql()
+
+
+def late_rides_by_batch(
+    messages: DataFrame, watermark_sec: int = 30, window_sec: int = 60, batch_sec: int = 60
+) -> DataFrame:
+    """Per micro-batch: rides judged, rides dropped as late, and how far behind they were.
+
+    ``max_behind_sec`` is the largest gap between the batch's watermark and the
+    end of a dropped ride's window, a direct guide to a larger watermark delay.
+    """
+    rides = rides_with_watermark(messages, watermark_sec, window_sec, batch_sec)
+    late = is_late(F.col("window_end"), F.col("watermark"))
+    behind = (F.unix_micros("watermark") - F.unix_micros("window_end")) / F.lit(1e6)
+    return rides.groupBy("batch_start").agg(
+        F.first("watermark").alias("watermark"),
+        F.count(F.lit(1)).alias("rides"),
+        F.count_if(late).alias("late_rides"),
+        F.max(F.when(late, behind)).alias("max_behind_sec"),
+    )
+
+
+LATE_RIDES_BY_BATCH_SQL = f"""WITH {_replay_cte()}
+SELECT timezone('UTC', batch_start) AS batch_start, any_value(watermark) AS watermark, count(*) AS rides,
+       count(*) FILTER (WHERE late) AS late_rides,
+       max(CASE WHEN late THEN (epoch_us(watermark) - epoch_us(window_start + INTERVAL 1 MINUTE)) / 1e6 END)
+           AS max_behind_sec
+FROM judged GROUP BY batch_start"""

@@ -53,6 +53,8 @@ CASES = {
     "batch_row_counts": history.BATCH_ROW_COUNTS_SQL,
     "metrics_as_of_batch": history.METRICS_AS_OF_BATCH_SQL,
     "stream_late_data": replay.STREAM_LATE_DATA_SQL,
+    "late_rides_by_batch": replay.LATE_RIDES_BY_BATCH_SQL,
+    "driver_activity_daily": archive.DRIVER_ACTIVITY_DAILY_SQL,
 }
 
 SLOW_ON_ODD = {"history_dedup"}
