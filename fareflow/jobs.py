@@ -19,7 +19,8 @@ from fareflow.sources import tables
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return tables.spread_small_scan(tables.ride_messages(use_utc(spark), root))
+    messages = tables.ride_messages(use_utc(spark), root)
+    return tables.spread_small_scan(messages, "topic_partition", "msg_offset")
 
 
 def _archive(spark: SparkSession, root: str) -> DataFrame:

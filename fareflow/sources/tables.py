@@ -45,17 +45,19 @@ def metric_updates(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, METRIC_UPDATES)
 
 
-def spread_small_scan(frame: DataFrame) -> DataFrame:
+def spread_small_scan(frame: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has task slots.
 
     A Parquet row group cannot be split, so a table stored as one large row
     group is read by one task and everything fused after the scan (JSON
-    parsing above all) runs single-threaded. Such a scan is redistributed
-    round-robin over the available slots first. A large table stored in many
-    files or row groups already scans in parallel and is returned unchanged,
-    so this never adds a shuffle at scale.
+    parsing above all) runs single-threaded. Such a scan is redistributed over
+    the available slots first, hashed on ``keys`` when given: spreading ride
+    messages by record key also satisfies the later record de-duplication, so
+    that shuffle is not repeated. A large table stored in many files or row
+    groups already scans in parallel and is returned unchanged, so this never
+    adds a shuffle at scale.
     """
     slots = frame.sparkSession.sparkContext.defaultParallelism
     if frame.rdd.getNumPartitions() >= slots:
         return frame
-    return frame.repartition(slots)
+    return frame.repartition(slots, *keys) if keys else frame.repartition(slots)
