@@ -103,7 +103,7 @@ def day_over_day_change(archive: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB). Archived fares carry at most two decimals and durations are
+# Equivalent SQL (DuckDB). Archived fares carry at most two decimals and durations are
 # whole seconds, so exact sums and means are taken in integer cents and seconds.
 
 

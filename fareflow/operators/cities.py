@@ -38,7 +38,7 @@ def city_variants(metrics: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 CITY_VARIANTS_SQL = """WITH per_text AS (
     SELECT city, count(*) AS rows, sum(events)::BIGINT AS events,

@@ -274,7 +274,7 @@ def dashboard_snapshot(
     return result
 
 
-# Reference SQL (DuckDB) for the default dashboard: as_of is the newest window start plus
+# Equivalent SQL (DuckDB) for the default dashboard: as_of is the newest window start plus
 # one minute, a 15-minute lookback and no city filter. Means are exact sums divided once.
 
 

@@ -55,7 +55,7 @@ def batch_row_counts(updates: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 SINK_UPSERT_SQL = """SELECT window_start, window_end, city, events, avg_fare, p95_fare, avg_duration_sec, batch_id
 FROM (SELECT *, row_number() OVER (PARTITION BY window_start, window_end, city

@@ -179,7 +179,7 @@ def ingest_counts(messages: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) ------------------
+# Equivalent SQL (DuckDB, tables registered as views under their names) ------------------
 #
 # The same cleaning rules stated in SQL, used by the tests to check the DataFrame
 # operators. Payload bytes 0xFF and 0xFE (never valid UTF-8) become U+FFFD;

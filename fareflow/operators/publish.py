@@ -44,7 +44,7 @@ def write_messages_kafka(messages: DataFrame, bootstrap_servers: str, topic: str
     )
 
 
-# Reference SQL (DuckDB): a lossless round trip returns the archive's ride columns, with the
+# Equivalent SQL (DuckDB): a lossless round trip returns the archive's ride columns, with the
 # duration recomputed from the published pickup and dropoff times.
 
 PUBLISH_ROUNDTRIP_SQL = """SELECT event_time, ride_id, driver_id, city, pickup_ts, dropoff_ts, fare, status,

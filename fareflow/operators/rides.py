@@ -157,7 +157,7 @@ def cancellation_rate_by_city(messages: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the clean-ride CTE of the ingest module.
+# Equivalent SQL (DuckDB) over the clean-ride CTE of the ingest module.
 
 
 def _with_clean(body: str) -> str:

@@ -73,7 +73,7 @@ def metrics_after_late_drop(
     return ride_metrics(kept, f"{int(window_sec)} seconds")
 
 
-# Reference SQL (DuckDB) of the one-minute batching with a 30-second watermark.
+# Equivalent SQL (DuckDB) of the one-minute batching with a 30-second watermark.
 
 
 def _replay_cte() -> str:

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference query as multisets."""
+"""Helpers that compare a Spark result with an equivalent DuckDB query as multisets."""
 
 from __future__ import annotations
 

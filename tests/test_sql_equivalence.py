@@ -1,4 +1,4 @@
-"""Every batch query equals its reference SQL (DuckDB) on the small and the odd tables."""
+"""Every batch query equals its equivalent SQL (DuckDB) on the small and the odd tables."""
 
 import os
 
@@ -62,7 +62,7 @@ SLOW_ON_ODD = {"history_dedup"}
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_dir, folder, name):
+def test_query_matches_equivalent_sql(spark, data_dir, folder, name):
     if folder == "odd" and name in SLOW_ON_ODD:
         pytest.skip("writes one folder per batch; covered on sf0.001")
     root = os.path.join(data_dir, folder)
@@ -70,7 +70,7 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name):
     assert ok, message
 
 
-def test_replayed_metrics_match_reference_sql(spark, data_dir):
+def test_replayed_metrics_match_equivalent_sql(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     messages = spark.read.parquet(os.path.join(root, "ride_messages.parquet"))
     ok, message = same_rows(replay.metrics_after_late_drop(messages), duck(root), replay.STREAM_METRICS_UPSERT_SQL)
