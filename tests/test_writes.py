@@ -97,3 +97,13 @@ def test_round_trip_is_exact(spark, data_dir):
     original = archive.drop("date").drop("duration_sec")
     back = publish.publish_roundtrip(archive).drop("duration_sec")
     assert _multiset(back) == _multiset(original)
+
+
+def test_keyed_table_continues_after_a_snapshot(spark, scratch):
+    first, snap, second = (os.path.join(scratch, n) for n in ("t1", "snap", "t2"))
+    metrics_table.upsert(_metric_rows(spark, 3), first, 0)
+    metrics_table.upsert(_metric_rows(spark, 4), first, 1)
+    metrics_table.snapshot(spark, first, snap)
+    assert [(r.events, r.batch_id) for r in metrics_table.read_table(spark, second, base=snap).collect()] == [(4, 1)]
+    metrics_table.upsert(_metric_rows(spark, 6), second, 2)
+    assert [(r.events, r.batch_id) for r in metrics_table.read_table(spark, second, base=snap).collect()] == [(6, 2)]
