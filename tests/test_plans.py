@@ -1,6 +1,7 @@
 """Physical plan shape of the core queries."""
 
 import os
+import re
 
 from fareflow.operators.history import latest_versions
 from fareflow.operators.ingest import clean_rides
@@ -36,3 +37,21 @@ def test_latest_versions_merge_map_side(spark, data_dir):
 def test_clean_rides_prunes_columns(spark, data_dir):
     messages = spark.read.parquet(table_path(os.path.join(data_dir, "sf0.001"), "ride_messages"))
     assert "msg_key" not in _plan(clean_rides(messages))
+
+
+def _python_inputs(plan: str) -> list[str]:
+    """For each Python evaluation node, the name of the operator directly below it."""
+    lines = [line.strip(" :+-") for line in plan.splitlines()]
+    return [re.split(r"[ (]", lines[i + 1])[0] for i, line in enumerate(lines) if line.startswith("ArrowEvalPython")]
+
+
+def test_city_folding_runs_after_aggregation(spark, data_dir):
+    from fareflow.operators.cities import city_variants
+    from fareflow.operators.insights import driver_recommendation
+
+    root = os.path.join(data_dir, "sf0.001")
+    archive = spark.read.parquet(table_path(root, "ride_archive"))
+    metrics = spark.read.parquet(table_path(root, "minute_metrics"))
+    for frame in (driver_recommendation(archive), city_variants(metrics)):
+        below = _python_inputs(_plan(frame))
+        assert below and all(name in ("HashAggregate", "Project") for name in below), below
