@@ -25,7 +25,6 @@ aggregation would drop them (window end at or before the watermark).
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +38,6 @@ from fareflow.schema import CLEAN_COLUMNS, METRIC_COLUMNS, RECORD_KEY
 from fareflow.sources import metrics_table
 from fareflow.streaming import sinks
 
-log = logging.getLogger(__name__)
-
 DEFAULT_WATERMARK = "30 seconds"
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 # How far broker time may run behind the newest record before a landing copy
@@ -159,11 +156,3 @@ def with_settings(spark: SparkSession, settings: dict[str, str], start: Callable
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for queries that stop by themselves (``availableNow`` triggers)."""
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")

@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from fareflow.operators.insights import demand_forecast, driver_recommendation, rate_anomalies

@@ -3,7 +3,6 @@
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import functions as F
 
 from fareflow.functions.rounding import exact_mean_2dp, exact_sum_2dp, plain_mean
 
