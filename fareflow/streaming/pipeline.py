@@ -21,6 +21,9 @@ bounded by a broker-time watermark. The metrics de-duplicate on (record,
 window): the window column carries the event-time watermark, so duplicate
 state is evicted with the window and late rows are dropped exactly where the
 aggregation would drop them (window end at or before the watermark).
+
+A topic itself never delivers one offset twice, so ``dedupe=False`` drops the
+de-duplication state for Kafka sources; keep it on when replaying landed files.
 """
 
 from __future__ import annotations
@@ -50,32 +53,36 @@ def clean_stream(messages: DataFrame) -> DataFrame:
     return clean_message_stream(messages, *RECORD_KEY, "broker_ts")
 
 
-def archive_rows(clean: DataFrame, duplicate_horizon: str = DEFAULT_DUPLICATE_HORIZON) -> DataFrame:
+def archive_rows(
+    clean: DataFrame, duplicate_horizon: str = DEFAULT_DUPLICATE_HORIZON, dedupe: bool = True
+) -> DataFrame:
     """Clean rides, each record once, with their UTC ``date`` partition."""
-    once = clean.withWatermark("broker_ts", duplicate_horizon).dropDuplicates([*RECORD_KEY, "broker_ts"])
+    once = clean
+    if dedupe:
+        once = clean.withWatermark("broker_ts", duplicate_horizon).dropDuplicates([*RECORD_KEY, "broker_ts"])
     return once.select(*CLEAN_COLUMNS, utc_date("event_time").alias("date"))
 
 
 def windowed_metrics(
-    clean: DataFrame, window: str = DEFAULT_WINDOW, watermark: str = DEFAULT_WATERMARK
+    clean: DataFrame, window: str = DEFAULT_WINDOW, watermark: str = DEFAULT_WATERMARK, dedupe: bool = True
 ) -> DataFrame:
     """Streaming metrics for update mode: late rows dropped, state evicted by the watermark."""
     rides = clean.withWatermark("event_time", watermark).select(
         F.window("event_time", window).alias("window"), "city", "fare", "duration_sec", *RECORD_KEY
     )
-    once = rides.dropDuplicates([*RECORD_KEY, "window"])
+    once = rides.dropDuplicates([*RECORD_KEY, "window"]) if dedupe else rides
     return finish_metrics(once.groupBy("window", "city").agg(*metric_aggregates()))
 
 
 def complete_metrics(
-    clean: DataFrame, window: str = DEFAULT_WINDOW, watermark: str = DEFAULT_WATERMARK
+    clean: DataFrame, window: str = DEFAULT_WINDOW, watermark: str = DEFAULT_WATERMARK, dedupe: bool = True
 ) -> DataFrame:
     """Streaming metrics for complete mode, which keeps every group and drops no late ride.
 
     Record de-duplication happens before the watermark is declared, so it
     drops nothing either; like complete mode itself, its state is unbounded.
     """
-    once = clean.dropDuplicates(RECORD_KEY).withWatermark("event_time", watermark)
+    once = (clean.dropDuplicates(RECORD_KEY) if dedupe else clean).withWatermark("event_time", watermark)
     grouped = once.groupBy(F.window("event_time", window).alias("window"), "city").agg(*metric_aggregates())
     return finish_metrics(grouped)
 
@@ -92,9 +99,10 @@ def start_archive(
     trigger: dict | None = None,
     duplicate_horizon: str = DEFAULT_DUPLICATE_HORIZON,
     name: str = "ride_archive",
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """Append clean rides to the date-partitioned Parquet archive."""
-    rows = archive_rows(clean, duplicate_horizon)
+    rows = archive_rows(clean, duplicate_horizon, dedupe)
     writer = _writer(rows, name, checkpoint, trigger).format("parquet").outputMode("append")
     return writer.partitionBy("date").start(archive_root)
 
@@ -109,15 +117,16 @@ def start_metrics(
     watermark: str = DEFAULT_WATERMARK,
     report_root: str | None = None,
     name: str = "ride_metrics",
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """Start the metrics query with one of the sinks ``upsert``, ``history`` or ``complete``."""
     strategy = strategy.lower()
     if strategy == "complete":
-        frame = complete_metrics(clean, window, watermark)
+        frame = complete_metrics(clean, window, watermark, dedupe)
         handler = sinks.replace_table(table_root)
         mode = "complete"
     elif strategy in ("upsert", "history"):
-        frame = windowed_metrics(clean, window, watermark)
+        frame = windowed_metrics(clean, window, watermark, dedupe)
         handler = (
             sinks.upsert_changes(table_root, report_root)
             if strategy == "upsert"
