@@ -60,3 +60,9 @@ def same_rows(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> tuple[
     left, right = spark_rows(df), duck_rows(con, sql)
     ok = Counter(left) == Counter(right)
     return ok, "" if ok else diff(left, right)
+
+
+def same_columns(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> tuple[bool, str]:
+    """Column names, in order, of the Spark result and the SQL result."""
+    left, right = df.columns, con.sql(sql).columns
+    return left == right, f"{left} vs {right}"

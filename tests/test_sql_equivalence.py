@@ -7,7 +7,7 @@ import pytest
 from fareflow import jobs
 from fareflow.operators import archive, cities, dashboard, history, ingest, metrics, publish, rides
 from fareflow.streaming import replay
-from tests.compare import duck, same_rows
+from tests.compare import duck, same_columns, same_rows
 
 CASES = {
     "clean_rides": ingest.CLEAN_RIDES_SQL,
@@ -66,7 +66,10 @@ def test_query_matches_equivalent_sql(spark, data_dir, folder, name):
     if folder == "odd" and name in SLOW_ON_ODD:
         pytest.skip("writes one folder per batch; covered on sf0.001")
     root = os.path.join(data_dir, folder)
-    ok, message = same_rows(getattr(jobs, name)(spark, root), duck(root), CASES[name])
+    df, con = getattr(jobs, name)(spark, root), duck(root)
+    ok, message = same_columns(df, con, CASES[name])
+    assert ok, message
+    ok, message = same_rows(df, con, CASES[name])
     assert ok, message
 
 
