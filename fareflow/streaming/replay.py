@@ -40,7 +40,9 @@ def rides_with_watermark(
         "batch_start",
         (F.max("batch_max").over(earlier) - F.make_dt_interval(secs=F.lit(watermark_sec))).alias("watermark"),
     )
-    return rides.join(marks, "batch_start").select(
+    # One row per batch interval in the data's span (2,880 for two days of
+    # one-minute batches): broadcast, so a busy batch never meets one task.
+    return rides.join(F.broadcast(marks), "batch_start").select(
         *RECORD_KEY,
         *CLEAN_COLUMNS,
         "batch_start",
