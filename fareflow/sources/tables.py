@@ -46,18 +46,22 @@ def metric_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spread_small_scan(frame: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task slots.
+    """Spread a scan that occupies at most half of the cluster's task slots.
 
     A Parquet row group cannot be split, so a table stored as one large row
     group is read by one task and everything fused after the scan (JSON
     parsing above all) runs single-threaded. Such a scan is redistributed over
-    the available slots first, hashed on ``keys`` when given: spreading ride
+    the task slots first, hashed on ``keys`` when given: spreading ride
     messages by record key also satisfies the later record de-duplication, so
-    that shuffle is not repeated. A large table stored in many files or row
-    groups already scans in parallel and is returned unchanged, so this never
-    adds a shuffle at scale.
+    that shuffle is not repeated.
+
+    A scan with few partitions is small by construction (each partition is at
+    most one row group or ``spark.sql.files.maxPartitionBytes``), so the extra
+    shuffle is cheap. A scan that already uses most slots is returned
+    unchanged: at scale, a landed table of many files or row groups is parsed
+    where it is read and no raw payload is shuffled.
     """
     slots = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= slots:
+    if 2 * frame.rdd.getNumPartitions() > slots:
         return frame
     return frame.repartition(slots, *keys) if keys else frame.repartition(slots)
