@@ -110,12 +110,12 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     """The eight raw payload fields of every record, untyped and unfiltered.
 
     Time fields stay text (a JSON number is given as its literal text); a payload
-    that is not a readable JSON object gives NULL in all eight fields.
+    that is not a readable JSON object gives NULL in all eight fields. Landing
+    copies are whole-row copies, so distinct rows are distinct records.
     """
     parsed = _parsed(messages, *RECORD_KEY)
-    return parsed.select(*RECORD_KEY, *[F.col(f"p.{f}").alias(f) for f in PAYLOAD_FIELDS]).dropDuplicates(
-        RECORD_KEY
-    )
+    fields = parsed.select(*RECORD_KEY, *[F.col(f"p.{f}").alias(f) for f in PAYLOAD_FIELDS])
+    return fields.distinct()
 
 
 def rejection_reason(value: Column, text: Column, p: Column) -> Column:
@@ -147,7 +147,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
         "broker_ts",
         rejection_reason(F.col("value"), text, F.col("p")).alias("reason"),
         text.alias("payload"),
-    ).dropDuplicates(RECORD_KEY)
+    ).distinct()
 
 
 def ingest_counts(messages: DataFrame) -> DataFrame:
