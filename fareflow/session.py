@@ -15,17 +15,23 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
+ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(
     app_name: str = "fareflow",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    rocksdb_state: bool = False,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     AQE stays on so batch shuffles are coalesced and skewed partitions split at
     run time. ``shuffle_partitions`` should be sized to the cluster: roughly
-    input bytes of the widest shuffle divided by 128 MB.
+    input bytes of the widest shuffle divided by 128 MB. ``rocksdb_state``
+    keeps streaming state in RocksDB (off-heap, spills to local disk), the
+    choice when de-duplication and window state grow large.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -39,6 +45,8 @@ def build_session(
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_PROVIDER
     settings.update(extra or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
