@@ -263,9 +263,10 @@ def history_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_late_data(spark: SparkSession, root: str) -> DataFrame:
     """Rides the one-minute-batch, 30-second-watermark metrics stream drops as late."""
+    from fareflow.session import run_folder
     from fareflow.streaming.replay import late_rides
 
-    return late_rides(_messages(spark, root))
+    return late_rides(_messages(spark, root), staging=run_folder(spark, "judged-rides"))
 
 
 # Insights -----------------------------------------------------------------------------
@@ -291,9 +292,10 @@ def driver_recommendation(spark: SparkSession, root: str) -> DataFrame:
 
 def late_rides_by_batch(spark: SparkSession, root: str) -> DataFrame:
     """Late rides per one-minute micro-batch under a 30-second watermark."""
+    from fareflow.session import run_folder
     from fareflow.streaming.replay import late_rides_by_batch as per_batch
 
-    return per_batch(_messages(spark, root))
+    return per_batch(_messages(spark, root), staging=run_folder(spark, "judged-rides"))
 
 
 def driver_activity_daily(spark: SparkSession, root: str) -> DataFrame:

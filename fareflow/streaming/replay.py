@@ -23,9 +23,19 @@ from fareflow.schema import CLEAN_COLUMNS, RECORD_KEY
 
 
 def rides_with_watermark(
-    messages: DataFrame, watermark_sec: int = 30, window_sec: int = 60, batch_sec: int = 60
+    messages: DataFrame,
+    watermark_sec: int = 30,
+    window_sec: int = 60,
+    batch_sec: int = 60,
+    staging: str | None = None,
 ) -> DataFrame:
-    """Clean records with their batch start, window bounds and their batch's watermark."""
+    """Clean records with their batch start, window bounds and their batch's watermark.
+
+    The rides are used twice (per-batch maxima, then the join back). With a
+    ``staging`` folder they are written there once as Parquet, so the payloads
+    are parsed once and both uses read a compact columnar table; without it,
+    Spark parses the payloads for each use.
+    """
     window_start = tumbling_start("event_time", window_sec)
     rides = clean_records(messages, ["broker_ts", *CLEAN_COLUMNS]).select(
         *RECORD_KEY,
@@ -34,6 +44,9 @@ def rides_with_watermark(
         window_start.alias("window_start"),
         (window_start + F.make_dt_interval(secs=F.lit(window_sec))).alias("window_end"),
     )
+    if staging is not None:
+        rides.write.mode("errorifexists").parquet(staging)
+        rides = messages.sparkSession.read.parquet(staging)
     per_batch = rides.groupBy("batch_start").agg(F.max("event_time").alias("batch_max"))
     earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
@@ -57,10 +70,14 @@ def is_late(window_end: F.Column, watermark: F.Column) -> F.Column:
 
 
 def late_rides(
-    messages: DataFrame, watermark_sec: int = 30, window_sec: int = 60, batch_sec: int = 60
+    messages: DataFrame,
+    watermark_sec: int = 30,
+    window_sec: int = 60,
+    batch_sec: int = 60,
+    staging: str | None = None,
 ) -> DataFrame:
     """Clean rides the update-mode metrics stream drops as late, with the watermark that dropped them."""
-    rides = rides_with_watermark(messages, watermark_sec, window_sec, batch_sec)
+    rides = rides_with_watermark(messages, watermark_sec, window_sec, batch_sec, staging)
     return rides.where(is_late(F.col("window_end"), F.col("watermark"))).select(
         *RECORD_KEY, "event_time", "city", "window_start", "watermark"
     )
@@ -156,14 +173,18 @@ STREAM_METRICS_HISTORY_SQL = _history_sql()
 
 
 def late_rides_by_batch(
-    messages: DataFrame, watermark_sec: int = 30, window_sec: int = 60, batch_sec: int = 60
+    messages: DataFrame,
+    watermark_sec: int = 30,
+    window_sec: int = 60,
+    batch_sec: int = 60,
+    staging: str | None = None,
 ) -> DataFrame:
     """Per micro-batch: rides judged, rides dropped as late, and how far behind they were.
 
     ``max_behind_sec`` is the largest gap between the batch's watermark and the
     end of a dropped ride's window, a direct guide to a larger watermark delay.
     """
-    rides = rides_with_watermark(messages, watermark_sec, window_sec, batch_sec)
+    rides = rides_with_watermark(messages, watermark_sec, window_sec, batch_sec, staging)
     late = is_late(F.col("window_end"), F.col("watermark"))
     behind = (F.unix_micros("watermark") - F.unix_micros("window_end")) / F.lit(1e6)
     return rides.groupBy("batch_start").agg(
