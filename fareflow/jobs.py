@@ -79,7 +79,9 @@ def rides_per_minute_by_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_last_hour(spark: SparkSession, root: str) -> DataFrame:
-    return rides.status_last_hour(_messages(spark, root))
+    from fareflow.session import run_folder
+
+    return rides.status_last_hour(_messages(spark, root), staging=run_folder(spark, "recent-rides"))
 
 
 def revenue_trend(spark: SparkSession, root: str) -> DataFrame:

@@ -98,12 +98,21 @@ def rides_per_minute_by_status(messages: DataFrame) -> DataFrame:
     )
 
 
-def status_last_hour(messages: DataFrame, as_of: dt.datetime | str | Column | None = None) -> DataFrame:
+def status_last_hour(
+    messages: DataFrame,
+    as_of: dt.datetime | str | Column | None = None,
+    staging: str | None = None,
+) -> DataFrame:
     """Rides and mean fare by exact status over ``(as_of - 1 hour, as_of]``.
 
-    ``as_of`` defaults to the newest clean event time (a scalar subquery).
+    ``as_of`` defaults to the newest clean event time (a scalar subquery). That
+    default reads the rides twice; with a ``staging`` folder the projected
+    rides are written there once as Parquet, so the payloads are parsed once.
     """
     rides = clean_records(messages, ["event_time", "status", "fare"])
+    if as_of is None and staging is not None:
+        rides.write.mode("errorifexists").parquet(staging)
+        rides = messages.sparkSession.read.parquet(staging)
     if as_of is None:
         end = rides.select(F.max("event_time")).scalar()
     elif isinstance(as_of, Column):
