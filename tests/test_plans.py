@@ -55,3 +55,15 @@ def test_city_folding_runs_after_aggregation(spark, data_dir):
     for frame in (driver_recommendation(archive), city_variants(metrics)):
         below = _python_inputs(_plan(frame))
         assert below and all(name in ("HashAggregate", "Project") for name in below), below
+
+
+def test_small_scans_are_spread_and_wide_ones_left_alone(spark):
+    from fareflow.sources.tables import spread_small_scan
+
+    slots = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    spread = spread_small_scan(narrow, "id")
+    assert spread.rdd.getNumPartitions() == slots
+    assert "hashpartitioning(id" in _plan(spread)
+    wide = spark.range(100).repartition(slots)
+    assert spread_small_scan(wide, "id") is wide
