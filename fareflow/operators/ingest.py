@@ -10,8 +10,8 @@ zone, a ``city`` and a numeric ``fare``. There are no range checks: empty
 cities, negative fares and negative durations pass, and city and status text is
 kept byte for byte.
 
-The JSON is parsed once per row and projected down before any shuffle, so the
-record de-duplication moves parsed fields, not raw payloads.
+The JSON is parsed once per row (see :func:`_parsed`) and projected down before
+any shuffle, so the record de-duplication moves parsed fields, not raw payloads.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from fareflow.functions.timecols import hour_start
 from fareflow.schema import CLEAN_COLUMNS, PAYLOAD_FIELDS, RECORD_KEY
 
 
-def _parsed(messages: DataFrame, *keep: str) -> DataFrame:
+def _parsed(messages: DataFrame, *keep: str, value_col: str = "value") -> DataFrame:
     """Landed rows with the payload parsed into a struct column ``p``, once per row.
 
     The struct comes out of a one-element ``inline`` generator. Filters on the
@@ -38,7 +38,7 @@ def _parsed(messages: DataFrame, *keep: str) -> DataFrame:
     copies the JSON parse into a filter condition (which would parse each
     payload again per predicate).
     """
-    parsed = parse_payload(decode_utf8(F.col("value")))
+    parsed = parse_payload(decode_utf8(F.col(value_col)))
     return messages.select(*keep, F.inline(F.array(F.struct(parsed.alias("p")))))
 
 
@@ -102,8 +102,7 @@ def clean_rides(messages: DataFrame, columns: list[str] | None = None) -> DataFr
 
 def clean_payloads(values: DataFrame, value_col: str = "value") -> DataFrame:
     """Clean rides from bare payloads (no record identity), every row kept as its own message."""
-    parsed = values.select(parse_payload(decode_utf8(F.col(value_col))).alias("p"))
-    return type_and_clean(parsed).select(*CLEAN_COLUMNS)
+    return type_and_clean(_parsed(values, value_col=value_col)).select(*CLEAN_COLUMNS)
 
 
 def parse_payloads(messages: DataFrame) -> DataFrame:
