@@ -7,8 +7,9 @@ Commands:
                                              write the result as Parquet or print rows
 * ``compact ARCHIVE TARGET [--day D] [--files N] [--all]``
                                              nightly compaction (default day: yesterday, UTC)
-* ``stream --bootstrap HOST:PORT --topic T --archive PATH --metrics PATH --checkpoints PATH``
-                                             the streaming pipeline: archive + metrics until stopped
+* ``stream (--bootstrap HOST:PORT --topic T | --landed FOLDER) --archive PATH --metrics PATH
+  --checkpoints PATH``                       the streaming pipeline: archive + metrics, until
+                                             stopped (topic) or once over landed files
 """
 
 from __future__ import annotations
@@ -56,7 +57,9 @@ def main(argv: list[str] | None = None) -> int:
     compact.add_argument("--all", action="store_true", help="compact every day")
 
     stream = commands.add_parser("stream", help="run the streaming pipeline until stopped")
-    stream.add_argument("--bootstrap", required=True)
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--bootstrap", help="Kafka bootstrap servers")
+    source.add_argument("--landed", help="replay landed message files once (backfill), then stop")
     stream.add_argument("--topic", default="rides")
     stream.add_argument("--archive", required=True)
     stream.add_argument("--metrics", required=True)
@@ -85,11 +88,15 @@ def main(argv: list[str] | None = None) -> int:
             day = args.day or (dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)).isoformat()
             compaction.compact_day(spark, args.archive, args.target, day, args.files)
     elif args.command == "stream":
-        from fareflow.sources.topic import kafka_messages
+        from fareflow.sources.topic import kafka_messages, landed_messages
         from fareflow.streaming import runs
 
-        trigger = {"processingTime": args.trigger}
-        messages = kafka_messages(spark, args.bootstrap, args.topic)
+        if args.landed:
+            trigger = {"availableNow": True}
+            messages = landed_messages(spark, args.landed, max_files_per_trigger=1)
+        else:
+            trigger = {"processingTime": args.trigger}
+            messages = kafka_messages(spark, args.bootstrap, args.topic)
         queries = runs.start_fanout(
             messages,
             args.archive,
@@ -98,7 +105,7 @@ def main(argv: list[str] | None = None) -> int:
             strategy=args.strategy,
             archive_trigger=trigger,
             metrics_trigger=trigger,
-            dedupe=False,
+            dedupe=bool(args.landed),
         )
         runs.supervise(spark, queries)
     return 0
