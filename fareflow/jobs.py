@@ -302,3 +302,8 @@ def late_rides_by_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def driver_activity_daily(spark: SparkSession, root: str) -> DataFrame:
     return archive_ops.driver_activity_daily(_archive(spark, root))
+
+
+def metrics_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """The stored metrics table against metrics recomputed from the landed messages."""
+    return metrics.metrics_reconcile(_metrics(spark, root), metrics.window_metrics(_messages(spark, root)))

@@ -55,6 +55,7 @@ CASES = {
     "stream_late_data": replay.STREAM_LATE_DATA_SQL,
     "late_rides_by_batch": replay.LATE_RIDES_BY_BATCH_SQL,
     "driver_activity_daily": archive.DRIVER_ACTIVITY_DAILY_SQL,
+    "metrics_reconcile": metrics.METRICS_RECONCILE_SQL,
 }
 
 SLOW_ON_ODD = {"history_dedup"}

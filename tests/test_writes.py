@@ -107,3 +107,19 @@ def test_keyed_table_continues_after_a_snapshot(spark, scratch):
     assert [(r.events, r.batch_id) for r in metrics_table.read_table(spark, second, base=snap).collect()] == [(4, 1)]
     metrics_table.upsert(_metric_rows(spark, 6), second, 2)
     assert [(r.events, r.batch_id) for r in metrics_table.read_table(spark, second, base=snap).collect()] == [(6, 2)]
+
+
+def test_reconcile_reports_only_differences(spark, data_dir):
+    from fareflow.operators.metrics import metrics_reconcile, window_metrics
+
+    messages = spark.read.parquet(table_path(os.path.join(data_dir, "sf0.001"), "ride_messages"))
+    recomputed = window_metrics(messages).cache()
+    assert metrics_reconcile(recomputed, recomputed).count() == 0
+    first = recomputed.orderBy("window_start", "city").limit(1)
+    changed = recomputed.join(first.select("window_start", "city"), ["window_start", "city"], "left_anti").unionByName(
+        first.withColumn("events", F.col("events") + 1)
+    )
+    issues = {r.issue for r in metrics_reconcile(changed, recomputed).collect()}
+    assert issues == {"different"}
+    dropped = recomputed.join(first.select("window_start", "city"), ["window_start", "city"], "left_anti")
+    assert [r.issue for r in metrics_reconcile(dropped, recomputed).collect()] == ["missing_stored"]
