@@ -307,3 +307,15 @@ def driver_activity_daily(spark: SparkSession, root: str) -> DataFrame:
 def metrics_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """The stored metrics table against metrics recomputed from the landed messages."""
     return metrics.metrics_reconcile(_metrics(spark, root), metrics.window_metrics(_messages(spark, root)))
+
+
+def compaction_report(spark: SparkSession, root: str) -> DataFrame:
+    """Compact every archive day into a new root and report files, bytes and rows per day."""
+    from fareflow.plans import compaction
+    from fareflow.session import run_folder
+
+    use_utc(spark)
+    source = tables.table_path(root, tables.RIDE_ARCHIVE)
+    target = run_folder(spark, "compacted-archive")
+    compaction.compact_all(spark, source, target)
+    return compaction.compaction_report(spark, source, target)

@@ -82,3 +82,27 @@ def read_compacted(spark: SparkSession, target: str, day: dt.date | str | Column
     if day is None:
         return rows
     return rows.where(F.col("date") == day_value(day, rows))
+
+
+def _file_stats(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """Files, bytes and rows per date under a root, from Spark's file metadata column."""
+    files = spark.read.parquet(root).select("date", "_metadata.file_path", "_metadata.file_size")
+    per_file = files.groupBy("date", "file_path").agg(
+        F.count(F.lit(1)).alias("rows"), F.first("file_size").alias("bytes")
+    )
+    return per_file.groupBy("date").agg(
+        F.count(F.lit(1)).alias(f"{prefix}_files"),
+        F.sum("bytes").alias(f"{prefix}_bytes"),
+        F.sum("rows").alias(f"{prefix}_rows"),
+    )
+
+
+def compaction_report(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Per date: files, bytes and rows in the source archive and in the compacted root.
+
+    A day compacted correctly has equal row counts and at most the chosen
+    number of files; days missing from the compacted root have NULL there.
+    """
+    before = _file_stats(spark, source, "source")
+    after = _file_stats(spark, target, "compacted")
+    return before.join(after, "date", "left")

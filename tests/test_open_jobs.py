@@ -8,6 +8,9 @@ import pytest
 from fareflow import jobs
 
 COLUMNS = {
+    "compaction_report": [
+        "date", "source_files", "source_bytes", "source_rows", "compacted_files", "compacted_bytes", "compacted_rows",
+    ],
     "dashboard_snapshot": ["panel", "window_start", "minute", "city", "position", "measure", "value"],
     "publish_rides": ["msg_key", "value"],
     "rate_anomalies": [
@@ -29,5 +32,7 @@ def test_open_job_runs(spark, data_dir, folder, name):
     assert rows
     if name == "publish_rides":
         assert all(r.msg_key is None and isinstance(json.loads(r.value), dict) for r in rows)
+    if name == "compaction_report":
+        assert all(r.source_rows == r.compacted_rows and r.compacted_files <= 2 for r in rows)
     if name == "demand_forecast":
         assert all(r.lower <= r.forecast_events <= r.upper for r in rows)
