@@ -25,9 +25,9 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_payload(text: Column) -> Column:
-    """Parse payload text into the declared eight-field struct."""
-    return F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS)
+def parse_payload(text: Column, schema=PAYLOAD_SCHEMA) -> Column:
+    """Parse payload text into the declared eight-field struct (or a wider ``schema``)."""
+    return F.from_json(text, schema, JSON_OPTIONS)
 
 
 def is_json_object(text: Column) -> Column:

@@ -319,3 +319,7 @@ def compaction_report(spark: SparkSession, root: str) -> DataFrame:
     target = run_folder(spark, "compacted-archive")
     compaction.compact_all(spark, source, target)
     return compaction.compaction_report(spark, source, target)
+
+
+def surge_fare_effect(spark: SparkSession, root: str) -> DataFrame:
+    return rides.surge_fare_effect(_messages(spark, root))

@@ -27,10 +27,10 @@ from fareflow.functions.payload import (
     trip_duration,
 )
 from fareflow.functions.timecols import hour_start
-from fareflow.schema import CLEAN_COLUMNS, PAYLOAD_FIELDS, RECORD_KEY
+from fareflow.schema import CLEAN_COLUMNS, EXTENDED_PAYLOAD_SCHEMA, PAYLOAD_FIELDS, PAYLOAD_SCHEMA, RECORD_KEY
 
 
-def _parsed(messages: DataFrame, *keep: str, value_col: str = "value") -> DataFrame:
+def _parsed(messages: DataFrame, *keep: str, value_col: str = "value", schema=PAYLOAD_SCHEMA) -> DataFrame:
     """Landed rows with the payload parsed into a struct column ``p``, once per row.
 
     The struct comes out of a one-element ``inline`` generator. Filters on the
@@ -38,7 +38,7 @@ def _parsed(messages: DataFrame, *keep: str, value_col: str = "value") -> DataFr
     copies the JSON parse into a filter condition (which would parse each
     payload again per predicate).
     """
-    parsed = parse_payload(decode_utf8(F.col(value_col)))
+    parsed = parse_payload(decode_utf8(F.col(value_col)), schema)
     return messages.select(*keep, F.inline(F.array(F.struct(parsed.alias("p")))))
 
 
@@ -100,6 +100,17 @@ def clean_rides(messages: DataFrame, columns: list[str] | None = None) -> DataFr
     return clean_records(messages, wanted).select(*wanted)
 
 
+def clean_records_with_extras(messages: DataFrame, columns: list[str]) -> DataFrame:
+    """Like :func:`clean_records`, also reading the optional ``surge_multiplier`` and
+    ``app_version`` keys (NULL when absent or of an unfitting JSON type) in the same parse."""
+    keep = ("topic_partition", "msg_offset", "broker_ts")
+    parsed = _parsed(messages, *keep, schema=EXTENDED_PAYLOAD_SCHEMA)
+    extras = [F.col("p.surge_multiplier").alias("surge_multiplier"), F.col("p.app_version").alias("app_version")]
+    typed = _typed(parsed, *keep, "p").select("*", *extras).drop("p")
+    clean = typed.where(is_clean(F.col("event_time"), F.col("city"), F.col("fare")))
+    return clean.select(*dict.fromkeys([*RECORD_KEY, *columns])).distinct()
+
+
 def clean_payloads(values: DataFrame, value_col: str = "value") -> DataFrame:
     """Clean rides from bare payloads (no record identity), every row kept as its own message."""
     return type_and_clean(_parsed(values, value_col=value_col)).select(*CLEAN_COLUMNS)

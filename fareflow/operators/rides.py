@@ -239,3 +239,33 @@ SELECT {_hour("event_time")} AS hour_start, city, count(*) AS rides,
        count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
        count(*) FILTER (WHERE status = 'cancelled') / count(*) AS cancel_rate
 FROM clean GROUP BY ALL""")
+
+
+def surge_fare_effect(messages: DataFrame, band_width: float = 0.5) -> DataFrame:
+    """Rides and exact mean fare per city and surge band.
+
+    The band is the payload's optional ``surge_multiplier`` rounded down to a
+    multiple of ``band_width`` (1.0, 1.5, 2.0, ... by default); rides without a
+    surge value form the NULL band, the baseline to compare against.
+    """
+    from fareflow.operators.ingest import clean_records_with_extras
+
+    rides = clean_records_with_extras(messages, ["city", "fare", "surge_multiplier"])
+    band = F.floor(F.col("surge_multiplier") / F.lit(band_width)) * F.lit(band_width)
+    return rides.groupBy("city", band.cast("double").alias("surge_band")).agg(
+        F.count(F.lit(1)).alias("rides"), exact_mean_2dp("fare").alias("avg_fare")
+    )
+
+
+SURGE_FARE_EFFECT_SQL = _with_clean("""
+, extras AS (
+    SELECT c.city, c.fare,
+           CASE WHEN json_type(f.j, '$.surge_multiplier') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN try_cast(json_extract_string(f.j, '$.surge_multiplier') AS DOUBLE) END AS surge
+    FROM clean c JOIN fields f USING (topic_partition, msg_offset)
+)
+SELECT city, (floor(surge / 0.5) * 0.5)::DOUBLE AS surge_band, count(*) AS rides,
+       CASE WHEN count(fare) > 0 THEN (sign(sum(round(fare * 100)::BIGINT))
+            * ((2 * abs(sum(round(fare * 100)::BIGINT)) + count(fare)) // (2 * count(fare))))::DOUBLE / 100 END
+           AS avg_fare
+FROM extras GROUP BY ALL""")

@@ -92,3 +92,12 @@ UPDATES_SCHEMA = T.StructType(
     + METRICS_SCHEMA.fields
     + [T.StructField("written_at", T.TimestampType(), True)]
 )
+
+# The declared fields plus optional keys some producers add; cleaning ignores them.
+EXTENDED_PAYLOAD_SCHEMA = T.StructType(
+    PAYLOAD_SCHEMA.fields
+    + [
+        T.StructField("surge_multiplier", T.DoubleType(), True),
+        T.StructField("app_version", T.StringType(), True),
+    ]
+)

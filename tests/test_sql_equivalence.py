@@ -56,6 +56,7 @@ CASES = {
     "late_rides_by_batch": replay.LATE_RIDES_BY_BATCH_SQL,
     "driver_activity_daily": archive.DRIVER_ACTIVITY_DAILY_SQL,
     "metrics_reconcile": metrics.METRICS_RECONCILE_SQL,
+    "surge_fare_effect": rides.SURGE_FARE_EFFECT_SQL,
 }
 
 SLOW_ON_ODD = {"history_dedup"}
