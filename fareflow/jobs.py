@@ -323,3 +323,7 @@ def compaction_report(spark: SparkSession, root: str) -> DataFrame:
 
 def surge_fare_effect(spark: SparkSession, root: str) -> DataFrame:
     return rides.surge_fare_effect(_messages(spark, root))
+
+
+def app_version_health(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.app_version_health(_messages(spark, root))

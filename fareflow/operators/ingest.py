@@ -111,6 +111,37 @@ def clean_records_with_extras(messages: DataFrame, columns: list[str]) -> DataFr
     return clean.select(*dict.fromkeys([*RECORD_KEY, *columns])).distinct()
 
 
+def app_version_health(messages: DataFrame) -> DataFrame:
+    """Ingest health per producer ``app_version`` (an optional payload key; NULL when absent).
+
+    Per version: distinct records, records kept by cleaning, records rejected
+    and their share, and among kept rides those with a negative fare or no
+    duration, to spot a client release that sends bad events.
+    """
+    keep = ("topic_partition", "msg_offset")
+    parsed = _parsed(messages, *keep, schema=EXTENDED_PAYLOAD_SCHEMA)
+    typed = _typed(parsed, *keep, "p")
+    kept = is_clean(F.col("event_time"), F.col("city"), F.col("fare"))
+    flags = typed.select(
+        *keep,
+        F.col("p.app_version").alias("app_version"),
+        kept.alias("kept"),
+        (kept & (F.col("fare") < 0)).alias("negative_fare"),
+        (kept & F.col("duration_sec").isNull()).alias("no_duration"),
+    ).distinct()
+    return (
+        flags.groupBy("app_version")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if("kept").alias("kept"),
+            F.count_if(~F.col("kept")).alias("rejected"),
+            F.count_if("negative_fare").alias("negative_fare"),
+            F.count_if("no_duration").alias("no_duration"),
+        )
+        .withColumn("rejected_share", F.col("rejected") / F.col("records"))
+    )
+
+
 def clean_payloads(values: DataFrame, value_col: str = "value") -> DataFrame:
     """Clean rides from bare payloads (no record identity), every row kept as its own message."""
     return type_and_clean(_parsed(values, value_col=value_col)).select(*CLEAN_COLUMNS)
@@ -281,6 +312,22 @@ SELECT topic_partition, msg_offset, broker_ts,
 FROM typed
 WHERE NOT (event_time IS NOT NULL AND city IS NOT NULL AND fare IS NOT NULL)"""
 
+APP_VERSION_HEALTH_SQL = f"""WITH {CLEAN_RECORDS_CTE},
+flagged AS (
+    SELECT json_extract_string(j, '$.app_version') AS app_version,
+           event_time IS NOT NULL AND city IS NOT NULL AND fare IS NOT NULL AS kept,
+           coalesce(event_time IS NOT NULL AND city IS NOT NULL AND fare IS NOT NULL AND fare < 0, false)
+               AS negative_fare,
+           event_time IS NOT NULL AND city IS NOT NULL AND fare IS NOT NULL
+               AND (pickup_ts IS NULL OR dropoff_ts IS NULL) AS no_duration
+    FROM typed
+)
+SELECT app_version, count(*) AS records, count(*) FILTER (WHERE kept) AS kept,
+       count(*) FILTER (WHERE NOT kept) AS rejected, count(*) FILTER (WHERE negative_fare) AS negative_fare,
+       count(*) FILTER (WHERE no_duration) AS no_duration,
+       count(*) FILTER (WHERE NOT kept) / count(*) AS rejected_share
+FROM flagged GROUP BY app_version"""
+
 INGEST_COUNTS_SQL = f"""WITH {CLEAN_RECORDS_CTE},
 per_record AS (
     SELECT topic_partition, msg_offset,

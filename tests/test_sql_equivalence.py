@@ -57,6 +57,7 @@ CASES = {
     "driver_activity_daily": archive.DRIVER_ACTIVITY_DAILY_SQL,
     "metrics_reconcile": metrics.METRICS_RECONCILE_SQL,
     "surge_fare_effect": rides.SURGE_FARE_EFFECT_SQL,
+    "app_version_health": ingest.APP_VERSION_HEALTH_SQL,
 }
 
 SLOW_ON_ODD = {"history_dedup"}
