@@ -75,8 +75,9 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; point it at shared storage visible to all executors"
         )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="fareflow-"))
-    return sc.getCheckpointDir()
+    local = tempfile.mkdtemp(prefix="fareflow-")
+    sc.setCheckpointDir(local)
+    return local
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
