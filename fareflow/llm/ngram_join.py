@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.llm.components import connected_components
@@ -28,8 +28,9 @@ DENSITY = 0.3
 
 
 class Signatures(NamedTuple):
-    """Signature hashes, and how many of them any similar set must share."""
+    """Signature hashes of a set in one size band, and how many of them any similar set of the band must share."""
 
+    band: int
     hashes: np.ndarray
     shared: int
 
@@ -70,18 +71,22 @@ def _in_band(elements: np.ndarray, band: int) -> tuple[np.ndarray, int, bool]:
     return hashes, 1, int((counts > 1).sum()) <= (size + size * 5 // 4) // 18
 
 
-def set_signatures(elements: np.ndarray) -> Signatures:
-    """Signatures of a set of distinct 64-bit hashes; sets under four elements resemble only equal ones."""
+def set_signatures(elements: np.ndarray) -> list[Signatures]:
+    """Signatures of a set of distinct 64-bit hashes; sets under four elements resemble only equal ones.
+
+    Two similar sets have a band in common. Band 0 stands for single elements.
+    """
     size = len(elements)
     if size < 4:
-        return Signatures(np.zeros(0, np.uint64), 1)
+        return []
     band = size.bit_length() - 1
-    bands = [band - 1, band] if size <= 1.25 * (1 << band) else [band]
-    parts = [_in_band(elements, one) for one in bands]
-    hashes = [part[0] for part in parts]
-    if any(part[2] for part in parts):
-        hashes.append(mix(elements + np.uint64(3)))
-    return Signatures(np.unique(np.concatenate(hashes)), min(part[1] for part in parts))
+    found = []
+    singles = False
+    for one in [band - 1, band] if size <= 1.25 * (1 << band) else [band]:
+        hashes, shared, more = _in_band(elements, one)
+        found.append(Signatures(one, np.unique(hashes), shared))
+        singles |= more
+    return [*found, Signatures(0, mix(elements + np.uint64(3)), 1)] if singles else found
 
 
 def _set_hash(elements: np.ndarray) -> int:
@@ -107,24 +112,23 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per signature and set; one with a null signature tells how many must be shared."""
+    """A row per signature of each set; sets repeated in a task give theirs once."""
     done: set[int] = set()
     for batch in batches:
         for part in text_slices(batch.column("text")):
-            names, found, shared = [], [], []
+            names, found = [], []
             for elements in shingle_sets(part):
                 name = _set_hash(elements)
                 if len(elements) >= 4 and name not in done:
                     done.add(name)
-                    signatures = set_signatures(elements)
-                    names.append(name)
-                    found.append(signatures.hashes)
-                    shared.append(signatures.shared)
+                    own = set_signatures(elements)
+                    names += [name] * len(own)
+                    found += own
             if names:
-                counts = [len(hashes) for hashes in found]
-                columns = [pa.array(np.concatenate(found).view(np.int64)), _long(names).take(pa.array(np.repeat(np.arange(len(names)), counts)))]
-                columns.append(pa.array(np.repeat(np.array(shared, np.int32), counts)))
-                yield pa.RecordBatch.from_arrays(columns, names=["signature", "set", "least"])
+                rows = np.repeat(np.arange(len(names)), [len(one.hashes) for one in found])
+                limits = np.array([one.band << 16 | min(one.shared, 0xFFFF) for one in found], np.int32)
+                columns = [pa.array(np.concatenate([one.hashes for one in found]).view(np.int64)), _long(names).take(pa.array(rows))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(limits[rows])], names=["signature", "set", "band_limit"])
 
 
 def _elements_of(filled: np.ndarray):
@@ -163,32 +167,46 @@ def _stored(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(f"{folder}/{name}")
 
 
+def _shared_signatures(documents: DataFrame, folder: str) -> DataFrame:
+    """(``signature``, ``set``, ``spare``) rows; two similar sets always have a signature in common.
+
+    A set that shares fewer signatures with others than a similar one needs has no
+    partner. Any other can leave out as many as that number less one, and leaves out
+    those that the most sets have. ``spare`` is that number.
+    """
+    rows = documents.select("text").mapInArrow(_signature_rows, "signature bigint, set bigint, band_limit int")
+    groups = rows.groupBy("signature").agg(F.min("set").alias("first"), F.max("set").alias("last"), F.count("*").alias("held"))
+    met = rows.join(groups.where("first <> last").select("signature", "held"), "signature").distinct()
+    met = _stored(met, folder, "met")
+    own = Window.partitionBy("set", "band_limit")
+    rank = F.row_number().over(own.orderBy("held", "signature"))
+    ranked = met.select("signature", "set", rank.alias("rank"), F.count("*").over(own).alias("shared"), F.expr("band_limit & 65535").alias("least"))
+    kept = ranked.where("rank <= shared - least + 1").groupBy("signature", "set").agg(F.max(F.col("shared") - F.col("least")).alias("spare"))
+    return _stored(kept, folder, "kept")
+
+
 def similar_set_links(documents: DataFrame, folder: str) -> DataFrame:
     """Links (``a``, ``b``) between different sets that connect all similar ones.
 
-    First, every set is compared with one other of each signature. Sets that still
+    First, every set is compared with one other of each signature: the one with the
+    most to spare, which is the likeliest original of edited copies. Sets that still
     stand apart from others of a signature are then compared with these, unless the
     elements that no other such set has already make them too different.
     """
-    rows = documents.select("text").mapInArrow(_signature_rows, "signature bigint, set bigint, least int").repartition("signature")
-    groups = rows.groupBy("signature").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first <> last")
-    met = rows.join(groups.drop("last"), "signature")
-    met = _stored(met, folder, "met")
-    able = met.groupBy("set").agg(F.countDistinct("signature").alias("shared"), F.min("least").alias("least"))
-    able = _stored(able.where("shared >= least").select("set"), folder, "able")
-    pairs = met.select(F.col("first").alias("a"), F.col("set").alias("b")).where("a <> b").distinct()
-    pairs = pairs.join(able.withColumnRenamed("set", "a"), "a", "left_semi").join(able.withColumnRenamed("set", "b"), "b", "left_semi")
-
+    met = _shared_signatures(documents, folder)
+    centres = met.groupBy("signature").agg(F.max(F.struct("spare", "set")).alias("centre"))
+    pairs = met.join(centres, "signature").select(F.col("centre.set").alias("a"), F.col("set").alias("b")).where("a <> b").distinct()
+    pairs = _stored(pairs, folder, "pairs")
+    able = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     elements = documents.select("text").mapInArrow(_elements_of(filled_slots(able, "set")), "set bigint, elements array<bigint>")
     elements = elements.join(able, "set", "left_semi").groupBy("set").agg(F.any_value("elements").alias("elements"))
     elements = _stored(elements, folder, "elements")
     links = _stored(_similar(pairs, elements), folder, "links")
 
-    labels = connected_components(links)
-    labelled = met.select("signature", "set").join(able, "set", "left_semi").join(labels.withColumnRenamed("node", "set"), "set", "left")
-    labelled = labelled.select("signature", "set", F.coalesce("component", "set").alias("component"))
-    split = labelled.groupBy("signature").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main <> other")
-    apart = _stored(labelled.join(split.drop("other"), "signature"), folder, "apart")
+    labels = connected_components(links).withColumnRenamed("node", "set")
+    labelled = met.join(labels, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    split = labelled.groupBy("signature").agg(F.min("component").alias("main"), F.max("component").alias("other"))
+    apart = _stored(labelled.join(split.where("main <> other").drop("other"), "signature"), folder, "apart")
 
     own = elements.join(apart.select("set").distinct(), "set", "left_semi")
     alone = own.select("set", F.explode("elements").alias("element")).groupBy("element").agg(F.min("set").alias("set"), F.count("*").alias("n"))
