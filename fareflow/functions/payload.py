@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from fareflow.schema import PAYLOAD_SCHEMA
 
-# ISO-8601 date-time with a mandatory zone (``Z`` or ``+hh:mm``), fraction optional.
-ISO_ZONED_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# ISO-8601 date-time with a mandatory zone (``Z`` or ``+hh:mm``); seconds and their fraction are optional.
+ISO_ZONED_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
 
-JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def decode_utf8(value: Column) -> Column:

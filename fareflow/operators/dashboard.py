@@ -235,11 +235,11 @@ def dashboard_snapshot(
 ) -> DataFrame:
     """Every panel of one dashboard refresh from a single read of the lookback.
 
-    The view is cached once and all panels are computed from it. Panels are
+    Every panel is computed from the same small view, anew at each refresh. Panels are
     returned together in long form: ``panel``, ``window_start``, ``minute``,
     ``city``, ``position``, ``measure`` and ``value``.
     """
-    view = dashboard_view(metrics, as_of, minutes, cities).cache()
+    view = dashboard_view(metrics, as_of, minutes, cities)
 
     def long_form(panel: str, frame: DataFrame, measures: list[str]) -> DataFrame:
         cols = frame.columns

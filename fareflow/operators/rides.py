@@ -79,7 +79,7 @@ def suspect_rides(messages: DataFrame) -> DataFrame:
         "city",
         "fare",
         "duration_sec",
-        F.col("city").rlike(r"^\s*$").alias("empty_city"),
+        F.col("city").rlike(r"(?U)^\s*$").alias("empty_city"),
         (F.col("fare") < 0).alias("negative_fare"),
         F.coalesce(F.col("duration_sec") < 0, F.lit(False)).alias("negative_duration"),
         F.col("duration_sec").isNull().alias("no_duration"),

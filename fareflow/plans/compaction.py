@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators.archive import archive_day_scan, day_value
-from fareflow.schema import ARCHIVE_COLUMNS
+from fareflow.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
 from fareflow.sources import fs
 
 
@@ -78,7 +78,7 @@ def compact_all(spark: SparkSession, source: str, target: str, files: int = 2) -
 
 def read_compacted(spark: SparkSession, target: str, day: dt.date | str | Column | None = None) -> DataFrame:
     """The compacted root read back, or one of its days."""
-    rows = spark.read.parquet(target).select(*ARCHIVE_COLUMNS)
+    rows = spark.read.schema(ARCHIVE_SCHEMA).parquet(target).select(*ARCHIVE_COLUMNS)
     if day is None:
         return rows
     return rows.where(F.col("date") == day_value(day, rows))

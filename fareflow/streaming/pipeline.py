@@ -16,8 +16,9 @@ checkpoint:
   - ``complete`` complete mode; every batch replaces the whole table.
 
 A landed record can be stored twice (at-least-once landing); each sink counts
-it once. The archive de-duplicates on (topic_partition, msg_offset) with state
-bounded by a broker-time watermark. The metrics de-duplicate on (record,
+it once. The archive de-duplicates on (topic_partition, msg_offset) without a
+watermark, which would drop rides that land late; its state grows with the
+landed records, so keep it in RocksDB. The metrics de-duplicate on (record,
 window): the window column carries the event-time watermark, so duplicate
 state is evicted with the window and late rows are dropped exactly where the
 aggregation would drop them (window end at or before the watermark).
@@ -43,9 +44,6 @@ from fareflow.streaming import sinks
 
 DEFAULT_WATERMARK = "30 seconds"
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
-# How far broker time may run behind the newest record before a landing copy
-# can no longer be recognised; only the archive's de-duplication uses it.
-DEFAULT_DUPLICATE_HORIZON = "10 minutes"
 
 
 def clean_stream(messages: DataFrame) -> DataFrame:
@@ -53,13 +51,9 @@ def clean_stream(messages: DataFrame) -> DataFrame:
     return clean_message_stream(messages, *RECORD_KEY, "broker_ts")
 
 
-def archive_rows(
-    clean: DataFrame, duplicate_horizon: str = DEFAULT_DUPLICATE_HORIZON, dedupe: bool = True
-) -> DataFrame:
-    """Clean rides, each record once, with their UTC ``date`` partition."""
-    once = clean
-    if dedupe:
-        once = clean.withWatermark("broker_ts", duplicate_horizon).dropDuplicates([*RECORD_KEY, "broker_ts"])
+def archive_rows(clean: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Clean rides, each record once however late it lands, with their UTC ``date`` partition."""
+    once = clean.dropDuplicates(RECORD_KEY) if dedupe else clean
     return once.select(*CLEAN_COLUMNS, utc_date("event_time").alias("date"))
 
 
@@ -97,12 +91,11 @@ def start_archive(
     archive_root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    duplicate_horizon: str = DEFAULT_DUPLICATE_HORIZON,
     name: str = "ride_archive",
     dedupe: bool = True,
 ) -> StreamingQuery:
     """Append clean rides to the date-partitioned Parquet archive."""
-    rows = archive_rows(clean, duplicate_horizon, dedupe)
+    rows = archive_rows(clean, dedupe)
     writer = _writer(rows, name, checkpoint, trigger).format("parquet").outputMode("append")
     return writer.partitionBy("date").start(archive_root)
 
