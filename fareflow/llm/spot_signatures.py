@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fareflow.llm.common_words import COMMON_WORDS
 
 _ANCHOR = "\x01"
-_ANCHORS = "(?<= )(?:(?:" + "|".join(sorted({word for words in COMMON_WORDS.values() for word in words})) + ") )+"
+_ANCHORS = "(?<= )(?:(?:" + "|".join(sorted({word for words in COMMON_WORDS.values() for word in words})) + ") )++"
 
 
 def signature_set(text: Column) -> Column:
