@@ -127,8 +127,10 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if names:
                 rows = np.repeat(np.arange(len(names)), [len(one.hashes) for one in found])
                 limits = np.array([one.band << 16 | min(one.shared, 0xFFFF) for one in found], np.int32)
+                totals = np.array([len(one.hashes) for one in found], np.int32)
                 columns = [pa.array(np.concatenate([one.hashes for one in found]).view(np.int64)), _long(names).take(pa.array(rows))]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(limits[rows])], names=["signature", "set", "band_limit"])
+                columns += [pa.array(limits[rows]), pa.array(totals[rows])]
+                yield pa.RecordBatch.from_arrays(columns, names=["signature", "set", "band_limit", "total"])
 
 
 def _elements_of(filled: np.ndarray):
@@ -167,62 +169,86 @@ def _stored(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(f"{folder}/{name}")
 
 
-def _shared_signatures(documents: DataFrame, folder: str) -> DataFrame:
-    """(``signature``, ``set``, ``spare``) rows; two similar sets always have a signature in common.
+def _with_originals(documents: DataFrame, folder: str) -> DataFrame:
+    """Pairs of an original (``a``) and a set (``b``); two similar sets always have an original in common, or are such a pair.
 
     A set that shares fewer signatures with others than a similar one needs has no
     partner. Any other can leave out as many as that number less one, and leaves out
-    those that the most sets have. ``spare`` is that number.
+    those that the most sets have. A set's likeliest source is, among all that
+    share any with it, the one that shares most of its own, with the most others; the
+    original of a signature is the best source of the sets that keep it. So edited copies
+    meet at one original.
     """
-    rows = documents.select("text").mapInArrow(_signature_rows, "signature bigint, set bigint, band_limit int")
+    rows = documents.select("text").mapInArrow(_signature_rows, "signature bigint, set bigint, band_limit int, total int")
     groups = rows.groupBy("signature").agg(F.min("set").alias("first"), F.max("set").alias("last"), F.count("*").alias("held"))
     met = rows.join(groups.where("first <> last").select("signature", "held"), "signature").distinct()
     met = _stored(met, folder, "met")
     own = Window.partitionBy("set", "band_limit")
     rank = F.row_number().over(own.orderBy("held", "signature"))
-    ranked = met.select("signature", "set", rank.alias("rank"), F.count("*").over(own).alias("shared"), F.expr("band_limit & 65535").alias("least"))
-    kept = ranked.where("rank <= shared - least + 1").groupBy("signature", "set").agg(F.max(F.col("shared") - F.col("least")).alias("spare"))
-    return _stored(kept, folder, "kept")
+    spare = F.count("*").over(own) - F.expr("band_limit & 65535")
+    source = F.struct((F.count("*").over(own) / F.col("total")).alias("share"), F.sum("held").over(own).alias("held"), "set")
+    ranked = met.select("signature", "set", source.alias("source"), spare.alias("spare"), (rank <= spare + 1).alias("kept")).where("spare >= 0")
+    ranked = _stored(ranked, folder, "ranked")
+    best = ranked.groupBy("signature").agg(F.max("source").alias("original"))
+    sources = ranked.select("signature", "set").join(best, "signature").groupBy("set").agg(F.max("original").alias("original"))
+    kept = ranked.where("kept").join(sources, "set").select("signature", "set", "original")
+    originals = kept.groupBy("signature").agg(F.max("original").alias("original"), F.count("*").alias("keep")).where("keep > 1")
+    pairs = kept.drop("original").join(originals, "signature").select(F.col("original.set").alias("a"), F.col("set").alias("b"))
+    return _stored(pairs.where("a <> b").distinct(), folder, "pairs")
+
+
+def _pairs_near(pairs: DataFrame, labels: DataFrame, elements: DataFrame, folder: str) -> DataFrame:
+    """Pairs of sets (``a``, ``b``) that may be similar, out of those compared with the same original.
+
+    ``pairs`` holds originals (``a``) and sets (``b``), ``labels`` the ``component`` of each linked
+    set. Sets are similar if they differ in a ninth of their summed sizes at most. Where one
+    of them differs from the original by more, both must do so in some of the same elements:
+    more than half of those of the other one, if sizes are equal. Two sets can only have so many in
+    common if they also have one of their rarest in common, so these are joined on.
+    """
+    compared = pairs.join(labels.withColumnRenamed("set", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
+    split = compared.groupBy("a").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one <> other")
+    compared = compared.join(split.select("a"), "a", "left_semi")
+    compared = compared.join(elements.select(F.col("set").alias("a"), F.col("elements").alias("original")), "a")
+    compared = compared.join(elements.withColumnRenamed("set", "b"), "b")
+    other = F.concat(F.array_except("elements", "original"), F.array_except("original", "elements"))
+    sizes = [F.size("elements").alias("size"), F.size("original").alias("original_size"), F.size("other").alias("others")]
+    compared = compared.withColumn("other", other).select("a", "b", "component", *sizes, F.explode("other").alias("element"))
+    compared = _stored(compared, folder, "differences")
+
+    held = compared.groupBy("a", "element").agg(F.count("*").alias("held")).where("held > 1")
+    rarest = Window.partitionBy("a", "b").orderBy("held", "element")
+    met = compared.join(held, ["a", "element"]).withColumn("linked", F.expr("9 * others <= size + original_size"))
+    met = met.withColumn("left", F.count("*").over(Window.partitionBy("a", "b")) - F.row_number().over(rarest) + 1)
+    least = F.when(F.col("linked"), F.expr("9 * others + original_size - size + 1")).otherwise(F.expr("9 * others - size - original_size"))
+    met = _stored(met.where(18 * F.col("left") >= least), folder, "rarest")
+    left, right = met.where("not linked").alias("l"), met.alias("r")
+    common = F.expr("9 * (l.others + r.others) - l.size - r.size")
+    near = (
+        (F.col("l.a") == F.col("r.a"))
+        & (F.col("l.element") == F.col("r.element"))
+        & (F.col("l.component") != F.col("r.component"))
+        & (F.col("r.linked") | (F.col("l.b") < F.col("r.b")))
+        & (18 * F.least("l.left", "r.left") >= common)
+    )
+    return left.join(right, near).select(F.least("l.b", "r.b").alias("a"), F.greatest("l.b", "r.b").alias("b")).distinct()
 
 
 def similar_set_links(documents: DataFrame, folder: str) -> DataFrame:
     """Links (``a``, ``b``) between different sets that connect all similar ones.
 
-    First, every set is compared with one other of each signature: the one with the
-    most to spare, which is the likeliest original of edited copies. Sets that still
-    stand apart from others of a signature are then compared with these, unless the
-    elements that no other such set has already make them too different.
+    First, every set is compared with the original of each of its signatures. Sets that
+    still stand apart are then compared with others of the same original, if they
+    differ from it in the same way.
     """
-    met = _shared_signatures(documents, folder)
-    centres = met.groupBy("signature").agg(F.max(F.struct("spare", "set")).alias("centre"))
-    pairs = met.join(centres, "signature").select(F.col("centre.set").alias("a"), F.col("set").alias("b")).where("a <> b").distinct()
-    pairs = _stored(pairs, folder, "pairs")
+    pairs = _with_originals(documents, folder)
     able = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     elements = documents.select("text").mapInArrow(_elements_of(filled_slots(able, "set")), "set bigint, elements array<bigint>")
     elements = elements.join(able, "set", "left_semi").groupBy("set").agg(F.any_value("elements").alias("elements"))
     elements = _stored(elements, folder, "elements")
     links = _stored(_similar(pairs, elements), folder, "links")
-
     labels = connected_components(links).withColumnRenamed("node", "set")
-    labelled = met.join(labels, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    split = labelled.groupBy("signature").agg(F.min("component").alias("main"), F.max("component").alias("other"))
-    apart = _stored(labelled.join(split.where("main <> other").drop("other"), "signature"), folder, "apart")
-
-    own = elements.join(apart.select("set").distinct(), "set", "left_semi")
-    alone = own.select("set", F.explode("elements").alias("element")).groupBy("element").agg(F.min("set").alias("set"), F.count("*").alias("n"))
-    alone = alone.where("n = 1").groupBy("set").agg(F.count("*").alias("alone"))
-    sizes = own.select("set", F.size("elements").alias("size")).join(alone, "set", "left").fillna(0, ["alone"])
-    sizes = sizes.where("5 * alone <= size")
-    apart = apart.join(sizes, "set")
-    left, right = apart.where("component <> main").alias("l"), apart.alias("r")
-    near = (
-        (F.col("l.signature") == F.col("r.signature"))
-        & (F.col("l.component") != F.col("r.component"))
-        & (9 * F.col("l.alone") <= 5 * F.col("l.size") - 4 * F.col("r.size"))
-        & (9 * F.col("r.alone") <= 5 * F.col("r.size") - 4 * F.col("l.size"))
-    )
-    rest = left.join(right, near).select(F.least("l.set", "r.set").alias("a"), F.greatest("l.set", "r.set").alias("b")).distinct()
-    return links.union(_similar(rest, elements))
+    return links.union(_similar(_pairs_near(pairs, labels, elements, folder), elements))
 
 
 def _grouped(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
