@@ -28,26 +28,49 @@ def _lines(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.searchsorted(breaks, part.offsets) + np.arange(len(part.offsets))
 
 
-def _segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> np.ndarray:
-    """A column of hashes for every segment of a line, and for every substring to probe with.
+def _places(edits: int) -> list[tuple[int, int, int]]:
+    """How many bytes shorter a similar line may be, each of its segments, and how far that can have moved.
 
-    A segment of a line ``shorter`` bytes shorter can only have moved by the edits
-    left and right of it; equal places give equal keys.
+    A segment can only have moved by the edits left and right of it.
     """
-    length = ends - starts
-    keys = []
+    found = []
     for shorter in range(edits + 1):
-        size = length - shorter
         for segment in range(edits + 1):
-            first, last = size * segment // (edits + 1), size * (segment + 1) // (edits + 1)
             after = edits - segment
-            for moved in range(max(-segment, shorter - after), min(segment, shorter + after) + 1):
-                begin = np.clip(starts + first + moved, starts, ends)
-                content = span_hash(sums, begin, np.clip(starts + last + moved, begin, ends))
-                keys.append(mix(content + mix((size * (edits + 1) + segment).astype(np.uint64))))
+            moves = range(max(-segment, shorter - after), min(segment, shorter + after) + 1)
+            found += [(shorter, segment, moved) for moved in moves]
+    return found
+
+
+def _segment_span(starts: np.ndarray, ends: np.ndarray, edits: int, place: tuple[int, int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """First and end byte, in each line, of what may be a similar line's segment."""
+    shorter, segment, moved = place
+    size = ends - starts - shorter
+    begin = np.clip(starts + size * segment // (edits + 1) + moved, starts, ends)
+    return begin, np.clip(starts + size * (segment + 1) // (edits + 1) + moved, begin, ends)
+
+
+def _segment_keys(
+    sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int, places: list[tuple[int, int, int]]
+) -> np.ndarray:
+    """A column of hashes for every place; a line's own segments and what others probe with give equal keys."""
+    keys = []
+    for place in places:
+        content = span_hash(sums, *_segment_span(starts, ends, edits, place))
+        size = ends - starts - place[0]
+        keys.append(mix(content + mix((size * (edits + 1) + place[1]).astype(np.uint64))))
     return np.stack(keys, axis=1)
 
 
+def _rest_keys(content: bytes, edits: int, place: tuple[int, int, int]) -> list[int]:
+    """Keys of a line without the segment at a place: what is left of similar lines is similar too."""
+    begin, end = _segment_span(np.array([0]), np.array([len(content)]), edits, place)
+    data = np.frombuffer(content[: begin[0]] + content[end[0] :], np.uint8)
+    places = [one for one in _places(edits) if one[0] == place[0]]
+    keys = _segment_keys(running_hash(data, exact_case=True), np.array([0]), np.array([len(data)]), edits, places)
+    return keys[0].view(np.int64).tolist()
+
+
 def _line_rows(min_bytes: int, edits: int):
     """``row``, ``line_no``, ``size``, ``line`` (hash) and ``keys`` of every line long enough."""
 
@@ -59,7 +82,7 @@ def _line_rows(min_bytes: int, edits: int):
                 kept = np.flatnonzero(ends - starts >= min_bytes)
                 sums = running_hash(part.data, exact_case=True)
                 starts, ends = starts[kept], ends[kept]
-                keys = _segment_keys(sums, starts, ends, edits)
+                keys = _segment_keys(sums, starts, ends, edits, _places(edits))
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel().view(np.int64)), keys.shape[1])
                 columns = [
                     batch.column(name).take(pa.array(part.first_row + row[kept])) for name in ("doc_id", "row", "text_bytes")
@@ -134,11 +157,19 @@ def _close(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
 def _edited_lines(documents: DataFrame, lines: DataFrame, edits: int, folder: str) -> DataFrame:
     """(``line``, ``other``) pairs, both ways round, of different lines at most ``edits`` apart.
 
-    Each line is first compared with one line per key; those that differ from it are
-    then compared with all lines of the key.
+    Each line is first compared with one line per key. Those that differ from it are
+    then compared with the lines of the key that also share a segment of what is left
+    when the common one is cut out.
     """
+
+    @F.arrow_udf("array<bigint>")
+    def rest_keys(contents: pa.Array, places: pa.Array) -> pa.Array:
+        known = _places(edits)
+        rows = zip(contents.to_pylist(), places.to_pylist(), strict=True)
+        return pa.array([_rest_keys(content, edits, known[place]) for content, place in rows], pa.list_(pa.int64()))
+
     spark = documents.sparkSession
-    keyed = lines.select("line", F.explode("keys").alias("key"))
+    keyed = lines.select("line", F.posexplode("keys").alias("place", "key"))
     groups = keyed.groupBy("key").agg(F.min("line").alias("other"), F.max("line").alias("last")).where("other <> last")
     keyed.join(groups.drop("last"), "key").distinct().write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
@@ -149,8 +180,13 @@ def _edited_lines(documents: DataFrame, lines: DataFrame, edits: int, folder: st
     first = met.where("line <> other").select("line", "other").distinct()
     _close(first, texts, edits).write.parquet(f"{folder}/first")
     first = spark.read.parquet(f"{folder}/first")
-    apart = met.join(first.where("not close"), ["line", "other"]).select("line", "key")
-    rest = apart.join(met.select("key", F.col("line").alias("other")), "key").where("line <> other").select("line", "other").distinct()
+    met = met.join(first.select("line", "other", (~F.col("close")).alias("apart")), ["line", "other"], "left").drop("other")
+    met = met.join(met.where("apart").select("key").distinct(), "key", "left_semi").join(texts, "line")
+    finer = met.select("line", "apart", "key", F.explode(rest_keys("content", "place")).alias("rest"))
+    finer.distinct().write.parquet(f"{folder}/finer")
+    finer = spark.read.parquet(f"{folder}/finer")
+    others = finer.select("key", "rest", F.col("line").alias("other"))
+    rest = finer.where("apart").join(others, ["key", "rest"]).where("line <> other").select("line", "other").distinct()
     rest = rest.join(first, ["line", "other"], "left_anti")
     close = first.union(_close(rest, texts, edits)).where("close")
     return close.select("line", "other").union(close.select("other", "line")).distinct()
