@@ -185,8 +185,9 @@ def _edited_lines(documents: DataFrame, lines: DataFrame, edits: int, folder: st
     finer = met.select("line", "apart", "key", F.explode(rest_keys("content", "place")).alias("rest"))
     finer.distinct().write.parquet(f"{folder}/finer")
     finer = spark.read.parquet(f"{folder}/finer")
-    others = finer.select("key", "rest", F.col("line").alias("other"))
-    rest = finer.where("apart").join(others, ["key", "rest"]).where("line <> other").select("line", "other").distinct()
+    others = finer.select("key", "rest", F.col("line").alias("other"), F.col("apart").alias("other_apart"))
+    once = "line > other or line < other and not other_apart"
+    rest = finer.where("apart").join(others, ["key", "rest"]).where(once).select("line", "other").distinct()
     rest = rest.join(first, ["line", "other"], "left_anti")
     close = first.union(_close(rest, texts, edits)).where("close")
     return close.select("line", "other").union(close.select("other", "line")).distinct()
