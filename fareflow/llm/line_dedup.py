@@ -154,12 +154,13 @@ def _close(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     return pairs.join(texts, "line").join(others, "other").select("line", "other", close("content", "other_content").alias("close"))
 
 
-def _edited_lines(documents: DataFrame, lines: DataFrame, edits: int, folder: str) -> DataFrame:
+def _edited_lines(documents: DataFrame, lines: DataFrame, firsts: DataFrame, edits: int, folder: str) -> DataFrame:
     """(``line``, ``other``) pairs, both ways round, of different lines at most ``edits`` apart.
 
-    Each line is first compared with one line per key. Those that differ from it are
-    then compared with the lines of the key that also share a segment of what is left
-    when the common one is cut out.
+    Each line is first compared with the earliest line of each of its keys. Those that
+    differ from it are then compared with the lines of the key that also share a segment
+    of what is left when the common one is cut out. So the earliest line close to a line
+    is always among its pairs; of two lines close to an earlier one the pair may be missing.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -170,8 +171,12 @@ def _edited_lines(documents: DataFrame, lines: DataFrame, edits: int, folder: st
 
     spark = documents.sparkSession
     keyed = lines.select("line", F.posexplode("keys").alias("place", "key"))
-    groups = keyed.groupBy("key").agg(F.min("line").alias("other"), F.max("line").alias("last")).where("other <> last")
-    keyed.join(groups.drop("last"), "key").distinct().write.parquet(f"{folder}/met")
+    groups = keyed.groupBy("key").agg(F.min("line").alias("one"), F.max("line").alias("last")).where("one <> last")
+    keyed.join(groups.select("key"), "key").distinct().write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    placed = shared.select("key", "line").distinct().join(firsts.select("line", "first"), "line")
+    earliest = placed.groupBy("key").agg(F.min(F.struct("first", "line")).alias("earliest")).select("key", F.col("earliest.line").alias("other"))
+    shared.join(earliest, "key").write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
     texts = documents.select("text").mapInArrow(_texts_of(filled_slots(met, "line")), "line bigint, content binary")
     texts = texts.join(met.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.max("content").alias("content"))
@@ -219,8 +224,9 @@ def drop_repeated_lines(
     lines = spark.read.parquet(f"{folder}/lines")
 
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "line_no")
-    firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("times"))
-    edited = _edited_lines(documents, lines, edits, folder)
+    lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("times")).write.parquet(f"{folder}/firsts")
+    firsts = spark.read.parquet(f"{folder}/firsts")
+    edited = _edited_lines(documents, lines, firsts, edits, folder)
     nearby = edited.join(firsts.select(F.col("line").alias("other"), "first"), "other").groupBy("line").agg(F.min("first").alias("near"))
     origins = firsts.join(nearby, "line", "left").where("times > 1 or near is not null")
     origins = origins.select("line", F.least("first", F.coalesce("near", "first")).alias("origin"))
