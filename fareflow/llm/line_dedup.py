@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareflow.llm.ngram_join import set_hash, similar_pairs
 from fareflow.llm.slots import filled_slots, in_slots
-from fareflow.llm.words import TextSlice, mix, running_hash, span_hash, text_slices
+from fareflow.llm.words import TextSlice, mix, running_hash, shingle_sets, span_hash, text_slices
 from fareflow.session import run_folder
 
 
@@ -72,7 +73,7 @@ def _rest_keys(content: bytes, edits: int, place: tuple[int, int, int]) -> list[
 
 
 def _line_rows(min_bytes: int, edits: int):
-    """``row``, ``line_no``, ``size``, ``line`` (hash) and ``keys`` of every line long enough."""
+    """``row``, ``line_no``, ``line`` (hash) and ``keys`` of every line long enough, with its text's shingle set."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,16 +85,17 @@ def _line_rows(min_bytes: int, edits: int):
                 starts, ends = starts[kept], ends[kept]
                 keys = _segment_keys(sums, starts, ends, edits, _places(edits))
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel().view(np.int64)), keys.shape[1])
-                columns = [
-                    batch.column(name).take(pa.array(part.first_row + row[kept])) for name in ("doc_id", "row", "text_bytes")
-                ]
+                sets = [(set_hash(elements), len(elements)) for elements in shingle_sets(part)]
+                names, sizes = np.array(sets, np.uint64).reshape(-1, 2).T
+                columns = [batch.column(name).take(pa.array(part.first_row + row[kept])) for name in ("doc_id", "row")]
                 columns += [
                     pa.array((kept - rows[row[kept]]).astype(np.int32)),
-                    pa.array((ends - starts).astype(np.int32)),
+                    pa.array(names[row[kept]].view(np.int64)),
+                    pa.array(sizes[row[kept]].astype(np.int32)),
                     pa.array(span_hash(sums, starts, ends).view(np.int64)),
                     lists.cast(pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "text_bytes", "line_no", "size", "line", "keys"])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "line_no", "set", "n_shingles", "line", "keys"])
 
     return find
 
@@ -198,16 +200,31 @@ def _edited_lines(documents: DataFrame, lines: DataFrame, firsts: DataFrame, edi
     return close.select("line", "other").union(close.select("other", "line")).distinct()
 
 
-def drop_repeated_lines(
-    documents: DataFrame, edits: int = 1, min_bytes: int = 24, copy_share: float = 0.5
-) -> DataFrame:
+def _of_copies(documents: DataFrame, repeats: DataFrame, folder: str) -> DataFrame:
+    """``row`` and ``line_no`` of the repeats whose origin is in a document similar to their own.
+
+    Where several lines of a document have one origin only the first counts, as in the
+    original itself.
+    """
+    there = repeats.where("origin.row <> row and set <> 0")
+    sizes = "10 * least(n_shingles, origin.n_shingles) >= 8 * greatest(n_shingles, origin.n_shingles)"
+    pairs = there.where(sizes).select(F.col("origin.set").alias("a"), F.col("set").alias("b")).distinct()
+    pairs.write.parquet(f"{folder}/alike")
+    pairs = documents.sparkSession.read.parquet(f"{folder}/alike")
+    similar = similar_pairs(documents, pairs.where("a <> b"), folder).union(pairs.where("a = b"))
+    first = there.groupBy("row", "set", "origin").agg(F.min("line_no").alias("line_no"))
+    return first.withColumn("a", F.col("origin.set")).join(similar.withColumnRenamed("b", "set"), ["a", "set"]).select("row", "line_no")
+
+
+def drop_repeated_lines(documents: DataFrame, edits: int = 1, min_bytes: int = 24) -> DataFrame:
     """``documents`` whose ``text`` has lost the lines that an earlier line repeats.
 
     Lines are cut at line feeds. Two lines are the same where at most ``edits`` bytes of
     UTF-8 differ; the first one by ``doc_id``, then by place, stays (documents without
-    ``doc_id`` come last). Lines under ``min_bytes`` always stay. A document that
-    has ``copy_share`` of its text in common with one earlier document keeps all lines:
-    it is a copy as a whole, which deduplication of documents judges better.
+    ``doc_id`` come last). Lines under ``min_bytes`` always stay. A document keeps
+    the lines that first stand in an earlier one if the two are similar as
+    ``link_similar_documents`` defines it: it is a copy as a whole, which deduplication of
+    documents judges better. What both have from a third document goes from both.
 
     Adds ``removed_lines``, their number (an existing column of this name is replaced).
     Null and empty texts stay as they are; rows equal in ``doc_id`` and ``text`` are
@@ -217,13 +234,13 @@ def drop_repeated_lines(
     folder = run_folder(spark, "repeated-lines")
     documents = documents.drop("removed_lines")
     row = F.xxhash64("doc_id", "text").alias("row")
-    texts = documents.select("doc_id", row, F.octet_length("text").alias("text_bytes"), "text").where("text is not null")
+    texts = documents.select("doc_id", row, "text").where("text is not null")
     doc_id = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {doc_id}, row bigint, text_bytes int, line_no int, size int, line bigint, keys array<bigint>"
+    schema = f"doc_id {doc_id}, row bigint, line_no int, set bigint, n_shingles int, line bigint, keys array<bigint>"
     texts.mapInArrow(_line_rows(min_bytes, edits), schema).write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
 
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "line_no")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "line_no", "set", "n_shingles")
     lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("times")).write.parquet(f"{folder}/firsts")
     firsts = spark.read.parquet(f"{folder}/firsts")
     edited = _edited_lines(documents, lines, firsts, edits, folder)
@@ -231,13 +248,10 @@ def drop_repeated_lines(
     origins = firsts.join(nearby, "line", "left").where("times > 1 or near is not null")
     origins = origins.select("line", F.least("first", F.coalesce("near", "first")).alias("origin"))
     repeats = lines.drop("keys").withColumn("place", place).join(origins, "line").where("origin < place")
-    repeats = repeats.select("row", "text_bytes", "line_no", "size", F.col("origin.row").alias("source"))
-    repeats.write.parquet(f"{folder}/repeats")
+    repeats.select("row", "line_no", "set", "n_shingles", "origin").write.parquet(f"{folder}/repeats")
     repeats = spark.read.parquet(f"{folder}/repeats").distinct()
-
-    shared = repeats.where("source <> row").groupBy("row", "text_bytes", "source").agg(F.sum("size").alias("shared"))
-    copies = shared.where(F.col("shared") >= copy_share * F.col("text_bytes")).select("row").distinct()
-    cuts = repeats.join(copies, "row", "left_anti").groupBy("row").agg(F.collect_set("line_no").alias("cuts"))
+    cuts = repeats.join(_of_copies(documents, repeats, folder), ["row", "line_no"], "left_anti")
+    cuts = cuts.groupBy("row").agg(F.collect_set("line_no").alias("cuts"))
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, cuts: pa.Array) -> pa.Array:

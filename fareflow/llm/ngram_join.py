@@ -89,7 +89,7 @@ def set_signatures(elements: np.ndarray) -> list[Signatures]:
     return [*found, Signatures(0, mix(elements + np.uint64(3)), 1)] if singles else found
 
 
-def _set_hash(elements: np.ndarray) -> int:
+def set_hash(elements: np.ndarray) -> int:
     """One hash for the whole set; 0 stands for the empty set."""
     if not len(elements):
         return 0
@@ -107,7 +107,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = batch.column("doc_id").slice(part.first_row, len(sets))
             rows = batch.column("row").slice(part.first_row, len(sets))
             sizes = pa.array([len(elements) for elements in sets], pa.int64())
-            columns = [ids, rows, _long([*map(_set_hash, sets)]), sizes]
+            columns = [ids, rows, _long([*map(set_hash, sets)]), sizes]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "set", "n_shingles"])
 
 
@@ -118,7 +118,7 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for part in text_slices(batch.column("text")):
             names, found = [], []
             for elements in shingle_sets(part):
-                name = _set_hash(elements)
+                name = set_hash(elements)
                 if len(elements) >= 4 and name not in done:
                     done.add(name)
                     own = set_signatures(elements)
@@ -142,7 +142,7 @@ def _elements_of(filled: np.ndarray):
             for part in text_slices(batch.column("text")):
                 names, found = [], []
                 for elements in shingle_sets(part):
-                    name = _set_hash(elements)
+                    name = set_hash(elements)
                     if name not in done and in_slots(np.array([name], np.uint64), filled)[0]:
                         done.add(name)
                         names.append(name)
@@ -169,6 +169,19 @@ def _stored(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(f"{folder}/{name}")
 
 
+def _elements(documents: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
+    """``set`` and ``elements`` of every set in (``a``, ``b``) pairs."""
+    able = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    elements = documents.select("text").mapInArrow(_elements_of(filled_slots(able, "set")), "set bigint, elements array<bigint>")
+    elements = elements.join(able, "set", "left_semi").groupBy("set").agg(F.any_value("elements").alias("elements"))
+    return _stored(elements, folder, "elements")
+
+
+def similar_pairs(documents: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
+    """Of (``a``, ``b``) pairs of sets of the ``documents`` those with a Jaccard similarity of 0.8 or more."""
+    return _similar(pairs, _elements(documents, pairs, folder))
+
+
 def _with_originals(documents: DataFrame, folder: str) -> DataFrame:
     """Pairs of an original (``a``) and a set (``b``); two similar sets always have an original in common, or are such a pair.
 
@@ -242,10 +255,7 @@ def similar_set_links(documents: DataFrame, folder: str) -> DataFrame:
     differ from it in the same way.
     """
     pairs = _with_originals(documents, folder)
-    able = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    elements = documents.select("text").mapInArrow(_elements_of(filled_slots(able, "set")), "set bigint, elements array<bigint>")
-    elements = elements.join(able, "set", "left_semi").groupBy("set").agg(F.any_value("elements").alias("elements"))
-    elements = _stored(elements, folder, "elements")
+    elements = _elements(documents, pairs, folder)
     links = _stored(_similar(pairs, elements), folder, "links")
     labels = connected_components(links).withColumnRenamed("node", "set")
     return links.union(_similar(_pairs_near(pairs, labels, elements, folder), elements))
