@@ -84,23 +84,51 @@ def rate_anomalies(
 # Forecast
 
 
+#: How much a city's usual demand counts in its forecast, against the trend of the last minutes.
+USUAL_WEIGHT = 0.1
+
+
+def _with_usual_demand(future: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``future`` with mean (``usual``) and variance (``usual_var``) of the city's earlier events per minute.
+
+    Minutes in which other cities have rows count as zero rides.
+    """
+    hour = F.hour("window_start").alias("hour_of_day")
+    minutes = earlier.select("window_start").distinct().groupBy(hour).agg(F.count("*").alias("minutes"))
+    sums = earlier.groupBy("city", hour).agg(
+        F.sum("events").cast("double").alias("total"), F.sum(F.col("events").cast("double") ** 2).alias("squares")
+    )
+    all_minutes = minutes.agg(F.sum("minutes").alias("all_minutes"))
+    all_sums = sums.groupBy("city").agg(F.sum("total").alias("all_total"), F.sum("squares").alias("all_squares"))
+    joined = future.join(minutes, "hour_of_day", "left").join(sums, ["city", "hour_of_day"], "left")
+    joined = joined.join(all_sums, "city", "left").crossJoin(all_minutes)
+
+    def per_minute(name: str) -> F.Column:
+        same_hour = F.coalesce(name, F.lit(0.0)) / F.col("minutes")
+        return F.coalesce(same_hour, F.coalesce(f"all_{name}", F.lit(0.0)) / F.col("all_minutes"))
+
+    usual = joined.withColumn("usual", per_minute("total"))
+    return usual.withColumn("usual_var", F.greatest(per_minute("squares") - F.col("usual") ** 2, F.lit(0.0)))
+
+
 def demand_forecast(metrics: DataFrame, history_minutes: int = 60, horizon_minutes: int = 15) -> DataFrame:
     """Rides per city for each of the next ``horizon_minutes`` minutes.
 
-    Per city, a least-squares line is fitted to events over the last
-    ``history_minutes`` minutes of the table (minutes without a row count as
-    zero rides) and projected forward, floored at zero. ``lower``/``upper`` are
-    +-2 residual standard deviations. The grid is cities x history minutes and
-    the fit is a per-city aggregate (covariance and variance), so the work is
-    bounded by those two numbers, not by the table size.
+    Every city of the table gets a forecast, a weighted mean of two estimates. One is a
+    least-squares line, fitted to events over the last ``history_minutes``
+    minutes (minutes without a row count as zero rides) and projected forward,
+    floored at zero. The other is the city's usual demand: its mean over all
+    earlier minutes of the same hour of day, or over all earlier minutes if the
+    table has none of that hour. Without earlier minutes the line alone counts.
+    ``lower``/``upper`` are +-2 standard deviations.
     """
     if history_minutes < 2 or horizon_minutes < 1:
         raise ValueError("history_minutes must be >= 2 and horizon_minutes >= 1")
     newest = metrics.select(F.max("window_start")).scalar()
     first = newest - F.make_dt_interval(mins=F.lit(history_minutes - 1))
-    recent = metrics.where(F.col("window_start") >= first)
-    per_minute = recent.groupBy("city", "window_start").agg(F.sum("events").alias("events"))
-    cities = recent.select("city").distinct()
+    per_minute = metrics.groupBy("city", "window_start").agg(F.sum("events").alias("events"))
+    earlier = per_minute.where(F.col("window_start") < first)
+    cities = metrics.select("city").distinct()
     steps = F.sequence(F.lit(0), F.lit(history_minutes - 1))
     grid = cities.select("city", F.explode(steps).alias("t")).withColumn(
         "window_start", first + F.make_dt_interval(mins=F.col("t"))
@@ -124,13 +152,19 @@ def demand_forecast(metrics: DataFrame, history_minutes: int = 60, horizon_minut
     future = fit.join(residual, "city").select(
         "city", "slope", "intercept", "resid_sd", F.explode(ahead).alias("t")
     )
-    point = F.col("intercept") + F.col("slope") * F.col("t")
+    future = future.withColumn("window_start", first + F.make_dt_interval(mins=F.col("t")))
+    future = _with_usual_demand(future.withColumn("hour_of_day", F.hour("window_start")), earlier)
+    line = F.col("intercept") + F.col("slope") * F.col("t")
+    known = F.col("usual").isNotNull()
+    point = F.when(known, (1 - USUAL_WEIGHT) * F.greatest(line, F.lit(0.0)) + USUAL_WEIGHT * F.col("usual")).otherwise(line)
+    variance = (1 - USUAL_WEIGHT) * F.col("resid_sd") ** 2 + USUAL_WEIGHT * F.col("usual_var")
+    spread = F.when(known, F.sqrt(variance)).otherwise(F.col("resid_sd"))
     return future.select(
-        (first + F.make_dt_interval(mins=F.col("t"))).alias("window_start"),
+        "window_start",
         "city",
         F.round(F.greatest(point, F.lit(0.0)), 2).alias("forecast_events"),
-        F.round(F.greatest(point - 2 * F.col("resid_sd"), F.lit(0.0)), 2).alias("lower"),
-        F.round(F.greatest(point + 2 * F.col("resid_sd"), F.lit(0.0)), 2).alias("upper"),
+        F.round(F.greatest(point - 2 * spread, F.lit(0.0)), 2).alias("lower"),
+        F.round(F.greatest(point + 2 * spread, F.lit(0.0)), 2).alias("upper"),
         F.round("slope", 4).alias("trend_per_minute"),
         F.lit(history_minutes).alias("history_minutes"),
     )

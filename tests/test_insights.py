@@ -78,6 +78,13 @@ def test_forecast_counts_missing_minutes_as_zero(spark):
     assert len(out) == 1 and math.isclose(out[0].forecast_events, 3.33, abs_tol=0.01)
 
 
+def test_forecast_covers_cities_without_recent_rides(spark):
+    rows = [(T0 + dt.timedelta(minutes=m), "A", 6, 10.0) for m in range(120)]
+    rows += [(T0 + dt.timedelta(minutes=m), "B", 4, 10.0) for m in range(0, 60, 2)]
+    out = demand_forecast(_metrics(spark, rows), history_minutes=60, horizon_minutes=1).collect()
+    assert {r.city: r.forecast_events for r in out} == {"A": 6.0, "B": 0.2}
+
+
 def test_forecast_beats_zero_on_held_out_minutes(spark, data_dir):
     import os
 
