@@ -17,16 +17,14 @@ from fareflow.operators.cities import fold_city
 # Anomalies
 
 
-def rate_anomalies(
-    metrics: DataFrame, threshold: float = 3.0, min_baseline_minutes: int = 10
-) -> DataFrame:
+def rate_anomalies(metrics: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Minutes whose event count or mean fare deviates from the city's recent normal.
 
     The normal of a minute is its city's mean and standard deviation over the
     previous clock hour (one stats row per city and hour, joined on the key).
-    A minute is flagged when |z| >= ``threshold`` for events or mean fare and
-    the baseline has at least ``min_baseline_minutes`` minutes. ``reason``
-    explains each flag in words.
+    A minute is flagged when |z| >= ``threshold`` for events or mean fare.
+    ``reason`` explains each flag in words; ``baseline_minutes`` tells how many
+    minutes the normal rests on.
     """
     rows = metrics.select("window_start", "city", "events", "avg_fare").withColumn(
         "hour_start", hour_start("window_start")
@@ -39,9 +37,7 @@ def rate_anomalies(
         F.stddev_samp("avg_fare").alias("fare_sd"),
     )
     previous = stats.withColumn("hour_start", F.col("hour_start") + F.expr("INTERVAL 1 HOUR"))
-    joined = rows.join(previous, ["city", "hour_start"]).where(
-        F.col("baseline_minutes") >= min_baseline_minutes
-    )
+    joined = rows.join(previous, ["city", "hour_start"])
 
     def zscore(value: str, mean: str, sd: str) -> F.Column:
         return F.when(F.col(sd) > 0, (F.col(value) - F.col(mean)) / F.col(sd))
@@ -55,6 +51,7 @@ def rate_anomalies(
         "avg_fare",
         F.round("baseline_fare", 2).alias("baseline_fare"),
         zscore("avg_fare", "baseline_fare", "fare_sd").alias("fare_z"),
+        "baseline_minutes",
     )
     events_flag = F.abs(F.col("events_z")) >= threshold
     fare_flag = F.abs(F.col("fare_z")) >= threshold
@@ -174,15 +171,16 @@ def demand_forecast(metrics: DataFrame, history_minutes: int = 60, horizon_minut
 # Driver moves
 
 
-def driver_recommendation(archive: DataFrame, min_drivers: int = 3) -> DataFrame:
+def driver_recommendation(archive: DataFrame, min_drivers: int = 1) -> DataFrame:
     """Where drivers in a city should move at each hour of the day.
 
     Cities are compared in folded form (spelling variants merged). Per folded
     city and UTC hour of day: rides, active drivers and rides per driver
     (demand per unit of supply). For each (hour, city), the recommended target
     is the city with the most rides per driver at that hour, if that beats the
-    current city; ``expected_gain_pct`` is the relative improvement. Only
-    cities with at least ``min_drivers`` drivers at that hour take part.
+    current city; ``expected_gain_pct`` is the relative improvement. ``drivers``
+    and ``to_drivers`` tell how many drivers both figures rest on; a higher
+    ``min_drivers`` leaves out cities with fewer at that hour.
 
     Rides are first counted per (city text, hour, driver) with map-side
     combining, so a busy city never reaches one task as raw rows; folding and
@@ -203,7 +201,7 @@ def driver_recommendation(archive: DataFrame, min_drivers: int = 3) -> DataFrame
         "rides_per_driver", F.col("rides") / F.col("drivers")
     )
     best = supply.groupBy("hour_of_day").agg(
-        F.max_by(F.struct("area", "rides_per_driver"), F.struct("rides_per_driver", "area")).alias("best")
+        F.max_by(F.struct("area", "rides_per_driver", "drivers"), F.struct("rides_per_driver", "area")).alias("best")
     )
     moves = supply.join(best, "hour_of_day").where(F.col("best.area") != F.col("area"))
     return moves.select(
@@ -211,6 +209,7 @@ def driver_recommendation(archive: DataFrame, min_drivers: int = 3) -> DataFrame
         F.col("area").alias("from_city"),
         F.col("best.area").alias("to_city"),
         "drivers",
+        F.col("best.drivers").alias("to_drivers"),
         F.round("rides_per_driver", 3).alias("from_rides_per_driver"),
         F.round("best.rides_per_driver", 3).alias("to_rides_per_driver"),
         F.round(100 * (F.col("best.rides_per_driver") / F.col("rides_per_driver") - 1), 1).alias(

@@ -64,6 +64,14 @@ def test_anomaly_reason_explains(spark):
     assert "mean fare" in reasons["B"]
 
 
+def test_small_groups_are_returned_with_their_size(spark):
+    rows = [(T0 + dt.timedelta(minutes=m), "A", 5 + m % 2, 10.0) for m in range(55, 60)] + [(T0 + dt.timedelta(minutes=60), "A", 50, 10.0)]
+    assert [r.baseline_minutes for r in rate_anomalies(_metrics(spark, rows)).collect()] == [5]
+    rides = [(T0, 1, "Busy"), (T0, 1, "Busy"), (T0, 2, "Quiet")]
+    moves = driver_recommendation(spark.createDataFrame(rides, "event_time timestamp, driver_id long, city string")).collect()
+    assert [(r.from_city, r.drivers, r.to_city, r.to_drivers) for r in moves] == [("quiet", 1, "busy", 1)]
+
+
 def test_forecast_extends_an_exact_line(spark):
     rows = [(T0 + dt.timedelta(minutes=m), "A", 2 + m, 10.0) for m in range(30)]
     out = demand_forecast(_metrics(spark, rows), history_minutes=30, horizon_minutes=3).orderBy("window_start").collect()
@@ -109,4 +117,4 @@ def test_driver_moves(spark):
     rows.append((dt.datetime(2024, 1, 1, 8, 1), 300, "QUIET"))
     archive = spark.createDataFrame(rows, "event_time timestamp, driver_id long, city string")
     out = [tuple(r) for r in driver_recommendation(archive, min_drivers=3).collect()]
-    assert out == [(8, "quiet", "busy", 5, 1.0, 3.0, 200.0)]
+    assert out == [(8, "quiet", "busy", 5, 4, 1.0, 3.0, 200.0)]

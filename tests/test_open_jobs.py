@@ -14,11 +14,13 @@ COLUMNS = {
     "dashboard_snapshot": ["panel", "window_start", "minute", "city", "position", "measure", "value"],
     "publish_rides": ["msg_key", "value"],
     "rate_anomalies": [
-        "window_start", "city", "events", "baseline_events", "events_z", "avg_fare", "baseline_fare", "fare_z", "reason",
+        "window_start", "city", "events", "baseline_events", "events_z", "avg_fare", "baseline_fare", "fare_z", "baseline_minutes",
+        "reason",
     ],
     "demand_forecast": ["window_start", "city", "forecast_events", "lower", "upper", "trend_per_minute", "history_minutes"],
     "driver_recommendation": [
-        "hour_of_day", "from_city", "to_city", "drivers", "from_rides_per_driver", "to_rides_per_driver", "expected_gain_pct",
+        "hour_of_day", "from_city", "to_city", "drivers", "to_drivers", "from_rides_per_driver", "to_rides_per_driver",
+        "expected_gain_pct",
     ],
 }
 
