@@ -12,12 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareflow.llm.ngram_join import set_hash, similar_pairs
+from fareflow.llm.ngram_join import row_hash, set_hash, similar_pairs
 from fareflow.llm.slots import filled_slots, in_slots
-from fareflow.llm.words import TextSlice, mix, running_hash, shingle_sets, span_hash, text_slices
+from fareflow.llm.words import WHITE_SPACE, TextSlice, mix, running_hash, shingle_sets, span_hash, text_slices
 from fareflow.session import run_folder
 
 
@@ -63,39 +63,67 @@ def _segment_keys(
     return np.stack(keys, axis=1)
 
 
-def _rest_keys(content: bytes, edits: int, place: tuple[int, int, int]) -> list[int]:
-    """Keys of a line without the segment at a place: what is left of similar lines is similar too."""
-    begin, end = _segment_span(np.array([0]), np.array([len(content)]), edits, place)
-    data = np.frombuffer(content[: begin[0]] + content[end[0] :], np.uint8)
+def _rest_keys(contents: list[bytes], edits: int, place: tuple[int, int, int]) -> np.ndarray:
+    """Keys of lines without the segment at a place: what is left of similar lines is similar too."""
+    sizes = np.array([len(content) for content in contents])
+    begins, ends = _segment_span(np.zeros_like(sizes), sizes, edits, place)
+    rests = [content[:begin] + content[end:] for content, begin, end in zip(contents, begins.tolist(), ends.tolist(), strict=True)]
+    last = np.cumsum(sizes - ends + begins)
+    sums = running_hash(np.frombuffer(b"".join(rests), np.uint8), exact_case=True)
     places = [one for one in _places(edits) if one[0] == place[0]]
-    keys = _segment_keys(running_hash(data, exact_case=True), np.array([0]), np.array([len(data)]), edits, places)
-    return keys[0].view(np.int64).tolist()
+    return _segment_keys(sums, np.append(0, last[:-1]), last, edits, places)
 
 
-def _line_rows(min_bytes: int, edits: int):
-    """``row``, ``line_no``, ``line`` (hash) and ``keys`` of every line long enough, with its text's shingle set."""
+def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, ``row``, ``line_no`` and ``line`` (hash) of every line that is not blank."""
+    for batch in batches:
+        for part in text_slices(batch.column("text")):
+            starts, ends, rows = _lines(part)
+            row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+            filled = np.append(0, np.cumsum(~WHITE_SPACE[part.data]))
+            kept = np.flatnonzero(filled[ends] > filled[starts])
+            hashes = span_hash(running_hash(part.data, exact_case=True), starts[kept], ends[kept])
+            columns = [batch.column(name).take(pa.array(part.first_row + row[kept])) for name in ("doc_id", "row")]
+            columns += [pa.array((kept - rows[row[kept]]).astype(np.int32)), pa.array(hashes.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "line_no", "line"])
+
+
+def _key_rows(min_bytes: int, edits: int):
+    """``key``, ``line`` and ``place`` (of the segment) of every line long enough; lines seen lately give none."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = _places(edits)
+        lately = np.zeros(1 << 16, np.uint64)
         for batch in batches:
             for part in text_slices(batch.column("text")):
-                starts, ends, rows = _lines(part)
-                row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-                kept = np.flatnonzero(ends - starts >= min_bytes)
+                starts, ends, _ = _lines(part)
                 sums = running_hash(part.data, exact_case=True)
-                starts, ends = starts[kept], ends[kept]
-                keys = _segment_keys(sums, starts, ends, edits, _places(edits))
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel().view(np.int64)), keys.shape[1])
+                long = ends - starts >= min_bytes
+                lines, first = np.unique(span_hash(sums, starts[long], ends[long]), return_index=True)
+                slots = (lines & np.uint64(len(lately) - 1)).astype(np.int64)
+                new = lately[slots] != lines
+                lately[slots] = lines
+                lines, first = lines[new], first[new]
+                keys = _segment_keys(sums, starts[long][first], ends[long][first], edits, places)
+                columns = [keys.ravel().view(np.int64), np.repeat(lines.view(np.int64), len(places)), np.tile(np.arange(len(places), dtype=np.int16), len(lines))]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["key", "line", "place"])
+
+    return find
+
+
+def _sets_of(filled: np.ndarray):
+    """Hash and size of the shingle set of rows whose hash may be among the wanted ones."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("row").to_numpy().view(np.uint64)
+            wanted = batch.filter(pa.array(in_slots(rows, filled)))
+            for part in text_slices(wanted.column("text")):
                 sets = [(set_hash(elements), len(elements)) for elements in shingle_sets(part)]
                 names, sizes = np.array(sets, np.uint64).reshape(-1, 2).T
-                columns = [batch.column(name).take(pa.array(part.first_row + row[kept])) for name in ("doc_id", "row")]
-                columns += [
-                    pa.array((kept - rows[row[kept]]).astype(np.int32)),
-                    pa.array(names[row[kept]].view(np.int64)),
-                    pa.array(sizes[row[kept]].astype(np.int32)),
-                    pa.array(span_hash(sums, starts, ends).view(np.int64)),
-                    lists.cast(pa.list_(pa.int64())),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "line_no", "set", "n_shingles", "line", "keys"])
+                own = wanted.column("row").slice(part.first_row, len(sets))
+                columns = [own, pa.array(names.view(np.int64)), pa.array(sizes.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "set", "n_shingles"])
 
     return find
 
@@ -119,29 +147,35 @@ def _texts_of(filled: np.ndarray):
 def within_edits(left: bytes, right: bytes, edits: int) -> bool:
     """Whether ``left`` becomes ``right`` by at most so many byte insertions, deletions or replacements.
 
-    The band of cells within ``edits`` of the diagonal is kept as the bits of one
-    integer per number of edits.
+    What both begin and end with is left out. The band of cells within ``edits`` of the
+    diagonal is kept as the bits of one integer per number of edits; once all are
+    empty the rest can't matter.
     """
     if abs(len(left) - len(right)) > edits:
         return False
-    same = 0
-    while same < min(len(left), len(right)) and left[same] == right[same]:
-        same += 1
-    left, right = left[same:], right[same:]
+    for order in ("big", "little"):
+        size = min(len(left), len(right))
+        ends = (left[:size], right[:size]) if order == "big" else (left[len(left) - size :], right[len(right) - size :])
+        differ = int.from_bytes(ends[0], order) ^ int.from_bytes(ends[1], order)
+        same = size - (differ.bit_length() + 7) // 8
+        left, right = (left[same:], right[same:]) if order == "big" else (left[: len(left) - same], right[: len(right) - same])
+    if max(len(left), len(right)) <= edits:
+        return True
     band = (1 << (2 * edits + 1)) - 1
-    places = {byte: 0 for byte in left}
-    for at, byte in enumerate(right):
-        if byte in places:
-            places[byte] |= 1 << (at + edits)
     # Bit k of reach[d]: the prefix of right that ends k - edits bytes after that of left is d edits away at most.
     reach = [((1 << (d + 1)) - 1) << edits for d in range(edits + 1)]
     for at, byte in enumerate(left):
-        equal = (places[byte] >> at) & band
+        equal = 0
+        for near in range(max(at - edits, 0), min(at + edits + 1, len(right))):
+            if right[near] == byte:
+                equal |= 1 << (near - at + edits)
         step = [reach[0] & equal]
         for d in range(1, edits + 1):
             cells = (reach[d] & equal) | reach[d - 1] | (reach[d - 1] >> 1) | (step[d - 1] << 1)
             step.append(cells & band)
         reach = step
+        if not reach[edits]:
+            return False
     return bool(reach[edits] >> (len(right) - len(left) + edits) & 1)
 
 
@@ -156,7 +190,7 @@ def _close(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     return pairs.join(texts, "line").join(others, "other").select("line", "other", close("content", "other_content").alias("close"))
 
 
-def _edited_lines(documents: DataFrame, lines: DataFrame, firsts: DataFrame, edits: int, folder: str) -> DataFrame:
+def _edited_lines(documents: DataFrame, firsts: DataFrame, edits: int, min_bytes: int, folder: str) -> DataFrame:
     """(``line``, ``other``) pairs, both ways round, of different lines at most ``edits`` apart.
 
     Each line is first compared with the earliest line of each of its keys. Those that
@@ -167,15 +201,24 @@ def _edited_lines(documents: DataFrame, lines: DataFrame, firsts: DataFrame, edi
 
     @F.arrow_udf("array<bigint>")
     def rest_keys(contents: pa.Array, places: pa.Array) -> pa.Array:
-        known = _places(edits)
-        rows = zip(contents.to_pylist(), places.to_pylist(), strict=True)
-        return pa.array([_rest_keys(content, edits, known[place]) for content, place in rows], pa.list_(pa.int64()))
+        known, contents, places = _places(edits), contents.to_pylist(), places.to_numpy()
+        order = np.argsort(places, kind="stable")
+        found, sizes = [], np.zeros(len(places), np.int64)
+        for place in np.unique(places):
+            rows = order[places[order] == place]
+            keys = _rest_keys([contents[row] for row in rows], edits, known[place])
+            found.append(keys.ravel())
+            sizes[rows] = keys.shape[1]
+        ends = np.append(0, np.cumsum(sizes[order])).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)))
+        return lists.take(pa.array(np.argsort(order, kind="stable")))
 
     spark = documents.sparkSession
-    keyed = lines.select("line", F.posexplode("keys").alias("place", "key"))
-    groups = keyed.groupBy("key").agg(F.min("line").alias("one"), F.max("line").alias("last")).where("one <> last")
-    keyed.join(groups.select("key"), "key").distinct().write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
+    keyed = documents.select("text").mapInArrow(_key_rows(min_bytes, edits), "key bigint, line bigint, place smallint")
+    by_line = Window.partitionBy("key").orderBy("line")
+    keyed = keyed.select("*", F.lag("line").over(by_line).alias("last"), F.lead("line").over(by_line).alias("next"))
+    keyed.where("last <> line or next <> line").select("key", "line", "place").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared").distinct()
     placed = shared.select("key", "line").distinct().join(firsts.select("line", "first"), "line")
     earliest = placed.groupBy("key").agg(F.min(F.struct("first", "line")).alias("earliest")).select("key", F.col("earliest.line").alias("other"))
     shared.join(earliest, "key").write.parquet(f"{folder}/met")
@@ -204,25 +247,35 @@ def _of_copies(documents: DataFrame, repeats: DataFrame, folder: str) -> DataFra
     """``row`` and ``line_no`` of the repeats whose origin is in a document similar to their own.
 
     Where several lines of a document have one origin only the first counts, as in the
-    original itself.
+    original itself. Only documents that share a line are compared.
     """
-    there = repeats.where("origin.row <> row and set <> 0")
-    sizes = "10 * least(n_shingles, origin.n_shingles) >= 8 * greatest(n_shingles, origin.n_shingles)"
-    pairs = there.where(sizes).select(F.col("origin.set").alias("a"), F.col("set").alias("b")).distinct()
-    pairs.write.parquet(f"{folder}/alike")
-    pairs = documents.sparkSession.read.parquet(f"{folder}/alike")
-    similar = similar_pairs(documents, pairs.where("a <> b"), folder).union(pairs.where("a = b"))
-    first = there.groupBy("row", "set", "origin").agg(F.min("line_no").alias("line_no"))
-    return first.withColumn("a", F.col("origin.set")).join(similar.withColumnRenamed("b", "set"), ["a", "set"]).select("row", "line_no")
+    spark = documents.sparkSession
+    first = repeats.where("origin.row <> row").groupBy("row", "origin").agg(F.min("line_no").alias("line_no"))
+    first.write.parquet(f"{folder}/taken")
+    first = spark.read.parquet(f"{folder}/taken")
+    pairs = first.select("row", F.col("origin.row").alias("source")).distinct()
+    rows = pairs.select("row").union(pairs.select("source"))
+    texts = documents.select(row_hash().alias("row"), "text")
+    sets = texts.mapInArrow(_sets_of(filled_slots(rows, "row")), "row bigint, set bigint, n_shingles int").distinct()
+    sets.write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets").where("set <> 0")
+    own = sets.select("row", F.col("set").alias("b"), F.col("n_shingles").alias("size"))
+    sources = sets.select(F.col("row").alias("source"), F.col("set").alias("a"), F.col("n_shingles").alias("source_size"))
+    sizes = "10 * least(size, source_size) >= 8 * greatest(size, source_size)"
+    pairs.join(own, "row").join(sources, "source").where(sizes).write.parquet(f"{folder}/alike")
+    pairs = spark.read.parquet(f"{folder}/alike")
+    similar = similar_pairs(documents, pairs.where("a <> b").select("a", "b").distinct(), folder)
+    copies = pairs.join(similar, ["a", "b"], "left_semi").select("row", "source").union(pairs.where("a = b").select("row", "source"))
+    return first.withColumn("source", F.col("origin.row")).join(copies, ["row", "source"], "left_semi").select("row", "line_no")
 
 
 def drop_repeated_lines(documents: DataFrame, edits: int = 1, min_bytes: int = 24) -> DataFrame:
     """``documents`` whose ``text`` has lost the lines that an earlier line repeats.
 
     Lines are cut at line feeds. Two lines are the same where at most ``edits`` bytes of
-    UTF-8 differ; the first one by ``doc_id``, then by place, stays (documents without
-    ``doc_id`` come last). Lines under ``min_bytes`` always stay. A document keeps
-    the lines that first stand in an earlier one if the two are similar as
+    UTF-8 differ, or none if one of them is under ``min_bytes``; the first one by ``doc_id``,
+    then by place, stays (documents without ``doc_id`` come last). Blank lines always stay.
+    A document keeps the lines that first stand in an earlier one if the two are similar as
     ``link_similar_documents`` defines it: it is a copy as a whole, which deduplication of
     documents judges better. What both have from a third document goes from both.
 
@@ -233,22 +286,20 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 1, min_bytes: int = 2
     spark = documents.sparkSession
     folder = run_folder(spark, "repeated-lines")
     documents = documents.drop("removed_lines")
-    row = F.xxhash64("doc_id", "text").alias("row")
-    texts = documents.select("doc_id", row, "text").where("text is not null")
+    texts = documents.select("doc_id", row_hash().alias("row"), "text").where("text is not null")
     doc_id = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {doc_id}, row bigint, line_no int, set bigint, n_shingles int, line bigint, keys array<bigint>"
-    texts.mapInArrow(_line_rows(min_bytes, edits), schema).write.parquet(f"{folder}/lines")
+    texts.mapInArrow(_line_rows, f"doc_id {doc_id}, row bigint, line_no int, line bigint").write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
 
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "line_no", "set", "n_shingles")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "line_no")
     lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("times")).write.parquet(f"{folder}/firsts")
     firsts = spark.read.parquet(f"{folder}/firsts")
-    edited = _edited_lines(documents, lines, firsts, edits, folder)
+    edited = _edited_lines(documents, firsts, edits, min_bytes, folder)
     nearby = edited.join(firsts.select(F.col("line").alias("other"), "first"), "other").groupBy("line").agg(F.min("first").alias("near"))
     origins = firsts.join(nearby, "line", "left").where("times > 1 or near is not null")
     origins = origins.select("line", F.least("first", F.coalesce("near", "first")).alias("origin"))
-    repeats = lines.drop("keys").withColumn("place", place).join(origins, "line").where("origin < place")
-    repeats.select("row", "line_no", "set", "n_shingles", "origin").write.parquet(f"{folder}/repeats")
+    repeats = lines.withColumn("place", place).join(origins, "line").where("origin < place")
+    repeats.select("row", "line_no", "origin").write.parquet(f"{folder}/repeats")
     repeats = spark.read.parquet(f"{folder}/repeats").distinct()
     cuts = repeats.join(_of_copies(documents, repeats, folder), ["row", "line_no"], "left_anti")
     cuts = cuts.groupBy("row").agg(F.collect_set("line_no").alias("cuts"))
@@ -261,7 +312,8 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 1, min_bytes: int = 2
             kept.append("\n".join(line for at, line in enumerate(text.split("\n")) if at not in dropped) if dropped else text)
         return pa.array(kept, pa.string())
 
-    named = documents.select("*", row.alias("__row")).join(cuts.withColumnRenamed("row", "__row"), "__row", "left")
-    text = F.when(F.col("cuts").isNotNull(), without("text", "cuts")).otherwise(F.col("text"))
+    named = documents.select(row_hash().alias("row"), F.struct("*").alias("document")).join(cuts, "row", "left")
+    text = F.when(F.col("cuts").isNotNull(), without("document.text", "cuts")).otherwise(F.col("document.text"))
     removed = F.coalesce(F.size("cuts"), F.lit(0)).alias("removed_lines")
-    return named.select(*[text.alias(name) if name == "text" else F.col(name) for name in documents.columns], removed)
+    kept = [text.alias(name) if name == "text" else F.col("document").getField(name).alias(name) for name in documents.columns]
+    return named.select(*kept, removed)

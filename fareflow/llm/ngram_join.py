@@ -306,5 +306,6 @@ def drop_similar_documents(documents: DataFrame) -> DataFrame:
     sets, components = _grouped(documents)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     stay = sets.join(components, "set").groupBy("component").agg(F.min(order).alias("stays")).select("stays.row")
-    stay = stay.union(sets.where("n_shingles = 0").select("row")).withColumnRenamed("row", "__row")
-    return documents.withColumn("__row", row_hash()).join(stay, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
+    stay = stay.union(sets.where("n_shingles = 0").select("row"))
+    named = documents.select(row_hash().alias("row"), F.struct("*").alias("document"))
+    return named.join(stay, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
