@@ -89,7 +89,7 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _key_rows(min_bytes: int, edits: int):
-    """``key``, ``line`` and ``place`` (of the segment) of every line long enough; lines seen lately give none."""
+    """``key`` and ``line`` for every place in every line long enough; lines seen lately give none."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = _places(edits)
@@ -105,8 +105,8 @@ def _key_rows(min_bytes: int, edits: int):
                 lately[slots] = lines
                 lines, first = lines[new], first[new]
                 keys = _segment_keys(sums, starts[long][first], ends[long][first], edits, places)
-                columns = [keys.ravel().view(np.int64), np.repeat(lines.view(np.int64), len(places)), np.tile(np.arange(len(places), dtype=np.int16), len(lines))]
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["key", "line", "place"])
+                columns = [keys.ravel().view(np.int64), np.repeat(lines.view(np.int64), len(places))]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["key", "line"])
 
     return find
 
@@ -200,26 +200,30 @@ def _edited_lines(documents: DataFrame, firsts: DataFrame, edits: int, min_bytes
     """
 
     @F.arrow_udf("array<bigint>")
-    def rest_keys(contents: pa.Array, places: pa.Array) -> pa.Array:
-        known, contents, places = _places(edits), contents.to_pylist(), places.to_numpy()
-        order = np.argsort(places, kind="stable")
-        found, sizes = [], np.zeros(len(places), np.int64)
+    def rest_keys(contents: pa.Array, shared: pa.Array) -> pa.Array:
+        known, contents = _places(edits), contents.to_pylist()
+        last = np.cumsum([len(content) for content in contents])
+        sums = running_hash(np.frombuffer(b"".join(contents), np.uint8), exact_case=True)
+        keys = _segment_keys(sums, np.append(0, last[:-1]), last, edits, known)
+        rows, places = np.nonzero(keys.view(np.int64) == shared.to_numpy()[:, None])
+        found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for place in np.unique(places):
-            rows = order[places[order] == place]
-            keys = _rest_keys([contents[row] for row in rows], edits, known[place])
-            found.append(keys.ravel())
-            sizes[rows] = keys.shape[1]
-        ends = np.append(0, np.cumsum(sizes[order])).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)))
-        return lists.take(pa.array(np.argsort(order, kind="stable")))
+            own = rows[places == place]
+            rest = _rest_keys([contents[row] for row in own], edits, known[place])
+            found.append(rest.ravel())
+            owners.append(np.repeat(own, rest.shape[1]))
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        ends = np.searchsorted(owner[order], np.arange(len(contents) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)[order].view(np.int64)))
 
     spark = documents.sparkSession
-    keyed = documents.select("text").mapInArrow(_key_rows(min_bytes, edits), "key bigint, line bigint, place smallint")
+    keyed = documents.select("text").mapInArrow(_key_rows(min_bytes, edits), "key bigint, line bigint")
     by_line = Window.partitionBy("key").orderBy("line")
     keyed = keyed.select("*", F.lag("line").over(by_line).alias("last"), F.lead("line").over(by_line).alias("next"))
-    keyed.where("last <> line or next <> line").select("key", "line", "place").write.parquet(f"{folder}/shared")
+    keyed.where("last <> line or next <> line").select("key", "line").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared").distinct()
-    placed = shared.select("key", "line").distinct().join(firsts.select("line", "first"), "line")
+    placed = shared.join(firsts.select("line", "first"), "line")
     earliest = placed.groupBy("key").agg(F.min(F.struct("first", "line")).alias("earliest")).select("key", F.col("earliest.line").alias("other"))
     shared.join(earliest, "key").write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
@@ -232,7 +236,7 @@ def _edited_lines(documents: DataFrame, firsts: DataFrame, edits: int, min_bytes
     first = spark.read.parquet(f"{folder}/first")
     met = met.join(first.select("line", "other", (~F.col("close")).alias("apart")), ["line", "other"], "left").drop("other")
     met = met.join(met.where("apart").select("key").distinct(), "key", "left_semi").join(texts, "line")
-    finer = met.select("line", "apart", "key", F.explode(rest_keys("content", "place")).alias("rest"))
+    finer = met.select("line", "apart", "key", F.explode(rest_keys("content", "key")).alias("rest"))
     finer.distinct().write.parquet(f"{folder}/finer")
     finer = spark.read.parquet(f"{folder}/finer")
     others = finer.select("key", "rest", F.col("line").alias("other"), F.col("apart").alias("other_apart"))
@@ -312,8 +316,18 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 1, min_bytes: int = 2
             kept.append("\n".join(line for at, line in enumerate(text.split("\n")) if at not in dropped) if dropped else text)
         return pa.array(kept, pa.string())
 
-    named = documents.select(row_hash().alias("row"), F.struct("*").alias("document")).join(cuts, "row", "left")
+    cuts.write.parquet(f"{folder}/cuts")
+    cuts = spark.read.parquet(f"{folder}/cuts")
+    filled = filled_slots(cuts, "row")
+
+    @F.arrow_udf("boolean")
+    def may_be_cut(rows: pa.Array) -> pa.Array:
+        return pa.array(in_slots(rows.to_numpy().view(np.uint64), filled))
+
+    named = documents.select(row_hash().alias("row"), F.struct("*").alias("document")).withColumn("cut", may_be_cut("row"))
+    whole = named.where("not cut").select("document.*", F.lit(0).alias("removed_lines"))
+    named = named.where("cut").join(cuts, "row", "left")
     text = F.when(F.col("cuts").isNotNull(), without("document.text", "cuts")).otherwise(F.col("document.text"))
     removed = F.coalesce(F.size("cuts"), F.lit(0)).alias("removed_lines")
     kept = [text.alias(name) if name == "text" else F.col("document").getField(name).alias(name) for name in documents.columns]
-    return named.select(*kept, removed)
+    return whole.union(named.select(*kept, removed))
