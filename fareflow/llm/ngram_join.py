@@ -193,8 +193,9 @@ def _with_originals(documents: DataFrame, folder: str) -> DataFrame:
     meet at one original.
     """
     rows = documents.select("text").mapInArrow(_signature_rows, "signature bigint, set bigint, band_limit int, total int")
-    groups = rows.groupBy("signature").agg(F.min("set").alias("first"), F.max("set").alias("last"), F.count("*").alias("held"))
-    met = rows.join(groups.where("first <> last").select("signature", "held"), "signature").distinct()
+    alike = Window.partitionBy("signature")
+    met = rows.withColumns({"first": F.min("set").over(alike), "last": F.max("set").over(alike), "held": F.count("*").over(alike)})
+    met = met.where("first <> last").drop("first", "last").distinct()
     met = _stored(met, folder, "met")
     own = Window.partitionBy("set", "band_limit")
     rank = F.row_number().over(own.orderBy("held", "signature"))
