@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fareflow.llm.ngram_join import row_hash, set_hash, similar_pairs
 from fareflow.llm.slots import filled_slots, in_slots
-from fareflow.llm.words import WHITE_SPACE, TextSlice, mix, running_hash, shingle_sets, span_hash, text_slices
+from fareflow.llm.words import SLICE_BYTES, WHITE_SPACE, TextSlice, mix, running_hash, shingle_sets, span_hash, text_slices
 from fareflow.session import run_folder
 
 
@@ -74,6 +74,25 @@ def _rest_keys(contents: list[bytes], edits: int, place: tuple[int, int, int]) -
     return _segment_keys(sums, np.append(0, last[:-1]), last, edits, places)
 
 
+def _keys_beside(contents: list[bytes], shared: np.ndarray, edits: int) -> pa.Array:
+    """For each line, a list of the keys of what is left beside the segment that has the shared key."""
+    places = _places(edits)
+    last = np.cumsum([len(content) for content in contents])
+    sums = running_hash(np.frombuffer(b"".join(contents), np.uint8), exact_case=True)
+    keys = _segment_keys(sums, np.append(0, last[:-1]), last, edits, places)
+    rows, held = np.nonzero(keys.view(np.int64) == shared[:, None])
+    found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for place in np.unique(held):
+        own = rows[held == place]
+        rest = _rest_keys([contents[row] for row in own], edits, places[place])
+        found.append(rest.ravel())
+        owners.append(np.repeat(own, rest.shape[1]))
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    ends = np.searchsorted(owner[order], np.arange(len(contents) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)[order].view(np.int64)))
+
+
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id``, ``row``, ``line_no`` and ``line`` (hash) of every line that is not blank."""
     for batch in batches:
@@ -201,21 +220,11 @@ def _edited_lines(documents: DataFrame, firsts: DataFrame, edits: int, min_bytes
 
     @F.arrow_udf("array<bigint>")
     def rest_keys(contents: pa.Array, shared: pa.Array) -> pa.Array:
-        known, contents = _places(edits), contents.to_pylist()
-        last = np.cumsum([len(content) for content in contents])
-        sums = running_hash(np.frombuffer(b"".join(contents), np.uint8), exact_case=True)
-        keys = _segment_keys(sums, np.append(0, last[:-1]), last, edits, known)
-        rows, places = np.nonzero(keys.view(np.int64) == shared.to_numpy()[:, None])
-        found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for place in np.unique(places):
-            own = rows[places == place]
-            rest = _rest_keys([contents[row] for row in own], edits, known[place])
-            found.append(rest.ravel())
-            owners.append(np.repeat(own, rest.shape[1]))
-        owner = np.concatenate(owners)
-        order = np.argsort(owner, kind="stable")
-        ends = np.searchsorted(owner[order], np.arange(len(contents) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)[order].view(np.int64)))
+        contents, shared, found = contents.to_pylist(), shared.to_numpy(), []
+        part = np.cumsum([len(content) for content in contents]) // SLICE_BYTES
+        for start, end in zip(*(np.searchsorted(part, np.unique(part), side) for side in ("left", "right")), strict=True):
+            found.append(_keys_beside(contents[start:end], shared[start:end], edits))
+        return pa.concat_arrays(found)
 
     spark = documents.sparkSession
     keyed = documents.select("text").mapInArrow(_key_rows(min_bytes, edits), "key bigint, line bigint")
