@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareflow.schema import PAYLOAD_SCHEMA
 
 # ISO-8601 date-time with a mandatory zone (``Z`` or ``+hh:mm``); seconds and their fraction are optional.
 ISO_ZONED_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
 
+# Fields that a producer must send as JSON text.
+TEXT_ONLY = ("city", "status")
+
 JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
@@ -25,19 +29,42 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _in_array(text: Column) -> Column:
+    """The text as an array's only element, which nothing may follow; text that itself closes the array is refused."""
+    return F.when(F.rtrim(F.translate(text, "\t\r\n", "   ")).endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
+
+
 def parse_payload(text: Column, schema=PAYLOAD_SCHEMA) -> Column:
-    """Parse payload text into the declared eight-field struct (or a wider ``schema``)."""
-    return F.from_json(text, schema, JSON_OPTIONS)
+    """Parse payload text into the declared eight-field struct (or a wider ``schema``).
+
+    ``from_json`` alone reads a number or object into a text field as its JSON text, and ignores
+    what follows the object. So text-only fields are read as variants, which know their
+    type, and the object as an array's only element. The text is parsed once.
+    """
+    fields = [T.StructField(f.name, T.VariantType() if f.name in TEXT_ONLY else f.dataType) for f in schema.fields]
+    parsed = F.from_json(_in_array(text), T.ArrayType(T.StructType(fields)), JSON_OPTIONS)
+
+    def typed(ride: Column) -> Column:
+        values = []
+        for field in schema.fields:
+            value = ride[field.name]
+            if field.name in TEXT_ONLY:
+                value = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+            values.append(value.alias(field.name))
+        return F.struct(*values)
+
+    return F.get(F.transform(F.array(parsed), lambda found: typed(F.when(F.size(found) == 1, F.get(found, F.lit(0))))), F.lit(0))
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is a readable JSON object (any keys, even none)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one readable JSON object (any keys, even none) and nothing else."""
+    return F.json_object_keys(text).isNotNull() & F.coalesce(F.json_array_length(_in_array(text)) == 1, F.lit(False))
 
 
 def parse_instant(text: Column) -> Column:
-    """ISO-8601 text with a zone to a UTC timestamp; anything else is NULL."""
-    return F.try_to_timestamp(text, F.lit(ISO_ZONED_PATTERN))
+    """ISO-8601 text with a zone to a UTC timestamp; anything else is NULL. A zone may be whole hours (``+05``)."""
+    whole_hours = F.substring(text, -3, 1).isin("+", "-")
+    return F.try_to_timestamp(F.when(whole_hours, F.concat(text, F.lit(":00"))).otherwise(text), F.lit(ISO_ZONED_PATTERN))
 
 
 def trip_duration(pickup: Column, dropoff: Column) -> Column:

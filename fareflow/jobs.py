@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.operators import archive as archive_ops
-from fareflow.operators import cities, dashboard, history, ingest, metrics, publish, rides
+from fareflow.operators import cities, dashboard, history, ingest, metrics, publish, rides, trips
 from fareflow.session import use_utc
 from fareflow.sources import tables
 
@@ -327,3 +327,71 @@ def surge_fare_effect(spark: SparkSession, root: str) -> DataFrame:
 
 def app_version_health(spark: SparkSession, root: str) -> DataFrame:
     return ingest.app_version_health(_messages(spark, root))
+
+
+# Whole services over stored state --------------------------------------------------------
+
+
+def live_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topic into a new archive and metrics table, then refresh the dashboard from that table.
+
+    The metrics are replaced as a whole every five seconds, late rides included. An
+    error in either stream ends the job.
+    """
+    from fareflow.session import run_folder
+    from fareflow.sources import versioned_table
+    from fareflow.sources.topic import landed_messages
+    from fareflow.streaming import runs
+
+    use_utc(spark)
+    state = run_folder(spark, "live-dashboard")
+    messages = landed_messages(spark, tables.table_path(root, tables.RIDE_MESSAGES), max_files_per_trigger=None)
+    queries = runs.start_fanout(messages, f"{state}/archive", f"{state}/metrics", f"{state}/checkpoints", strategy="complete")
+    runs.drain(spark, queries)
+    table = versioned_table.read_current(spark, f"{state}/metrics")
+    return dashboard.dashboard_refresh(dashboard.dashboard_view(table))
+
+
+def nightly_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Add the topic's rides to the archive, compact it and correct the metrics table; return that table.
+
+    The archive and metrics tables of the folder are the state to start from. They are
+    not changed: what is added to them is kept in a new folder.
+    """
+    from fareflow.plans.catch_up import RideState, catch_up
+    from fareflow.session import run_folder
+
+    use_utc(spark)
+    base = [tables.table_path(root, name) for name in (tables.RIDE_ARCHIVE, tables.MINUTE_METRICS)]
+    state = RideState(run_folder(spark, "nightly-catch-up"), *base)
+    catch_up(_messages(spark, root), state)
+    return state.metrics(spark)
+
+
+# Drivers and longer histories ------------------------------------------------------------
+
+
+def driver_utilization(spark: SparkSession, root: str) -> DataFrame:
+    return trips.driver_utilization(_archive(spark, root))
+
+
+def driver_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return trips.driver_conflicts(ingest.clean_rides(_messages(spark, root)))
+
+
+def volume_change_causes(spark: SparkSession, root: str) -> DataFrame:
+    now = ingest.clean_rides(_messages(spark, root), ["event_time", "city", "status", "fare"])
+    return rides.volume_change_causes(now, _archive(spark, root))
+
+
+def history_report(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary of every minute and city of topic and archive, and roll the report up from them."""
+    from fareflow.operators.history_report import history_report as report
+    from fareflow.operators.history_report import minute_summaries
+    from fareflow.session import run_folder
+
+    columns = ["event_time", "city", "fare", "duration_sec"]
+    both = ingest.clean_rides(_messages(spark, root), columns).unionAll(_archive(spark, root).select(*columns))
+    folder = run_folder(spark, "minute-summaries")
+    minute_summaries(both).write.parquet(folder)
+    return report(spark.read.parquet(folder))

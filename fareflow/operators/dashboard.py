@@ -173,6 +173,18 @@ def event_rate_smoothed(view: DataFrame, win: int = DEFAULT_ROLLING_ROWS) -> Dat
     return _rate_series(view).withColumn("events_smoothed", F.avg("events").over(frame))
 
 
+def dashboard_refresh(view: DataFrame, win: int = DEFAULT_ROLLING_ROWS) -> DataFrame:
+    """All that one refresh of the dashboard shows: the view's rows, smoothed, with the newest minute marked.
+
+    ``events_smoothed`` is the rolling mean of :func:`event_rate_smoothed`; ``latest`` marks the
+    rows of the view's single greatest window start.
+    """
+    _check_range("win", win, 1, MAX_ROLLING_ROWS)
+    frame = Window.partitionBy("city").orderBy("window_start").rowsBetween(-(win - 1), 0)
+    latest = F.col("window_start") == view.select(F.max("window_start")).scalar()
+    return view.withColumns({"events_smoothed": F.avg("events").over(frame), "latest": latest})
+
+
 def latest_city_ranking(view: DataFrame) -> DataFrame:
     """Cities by events in the latest minute, busiest first, ties by city."""
     per_city = latest_slice(view).groupBy("city").agg(F.sum("events").alias("events"))
@@ -365,3 +377,17 @@ FROM listed WHERE {kept}"""
 
 RECENT_ROWS_SQL = recent_rows_sql(keep="oldest")
 RECENT_ROWS_NEWEST_SQL = recent_rows_sql(keep="newest")
+
+
+def _live_dashboard_sql() -> str:
+    from fareflow.operators.metrics import WINDOW_METRICS_SQL
+
+    return f"""WITH table_now AS ({WINDOW_METRICS_SQL}), shown AS (
+    SELECT * FROM table_now WHERE window_start >= (SELECT max(window_start) FROM table_now) - INTERVAL {DEFAULT_MINUTES - 1} MINUTE
+)
+SELECT *, avg(events) OVER (PARTITION BY city ORDER BY window_start ROWS {DEFAULT_ROLLING_ROWS - 1} PRECEDING) AS events_smoothed,
+       window_start = (SELECT max(window_start) FROM shown) AS latest
+FROM shown"""
+
+
+LIVE_DASHBOARD_SQL = _live_dashboard_sql()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fareflow.functions.rounding import EXACT_DECIMAL, exact_mean_2dp, exact_sum_2dp
 from fareflow.functions.timecols import hour_start, utc_date
 from fareflow.operators.dashboard import timestamp_value
-from fareflow.operators.ingest import clean_records
+from fareflow.operators.ingest import CLEAN_RECORDS_CTE, clean_records
 from fareflow.schema import CLEAN_COLUMNS, RECORD_KEY
 
 
@@ -269,3 +269,47 @@ SELECT city, (floor(surge / 0.5) * 0.5)::DOUBLE AS surge_band, count(*) AS rides
             * ((2 * abs(sum(round(fare * 100)::BIGINT)) + count(fare)) // (2 * count(fare))))::DOUBLE / 100 END
            AS avg_fare
 FROM extras GROUP BY ALL""")
+
+
+def volume_change_causes(rides: DataFrame, archive: DataFrame, days: int = 7) -> DataFrame:
+    """Each city's and status's part in an hour's change of ride volume against ``days`` days before.
+
+    Covers every hour that has a ride now. Both periods are aggregated in one pass, the earlier one
+    moved forward; NULL status is a group of its own. ``change_share`` is the group's part in
+    the hour's total change: negative if it went the other way, NULL if the total is 0.
+    """
+    columns = ["city", "status", "fare"]
+    now = rides.select(hour_start("event_time").alias("hour_start"), *columns, F.lit(True).alias("now"))
+    later = F.col("event_time") + F.make_dt_interval(F.lit(days))
+    both = now.unionAll(archive.select(hour_start(later).alias("hour_start"), *columns, F.lit(False).alias("now")))
+
+    def revenue(rows: Column) -> Column:
+        return F.coalesce(exact_sum_2dp(F.when(rows, F.col("fare"))), F.lit(0.0))
+
+    groups = both.groupBy("hour_start", "city", "status").agg(
+        F.count_if("now").alias("rides"),
+        revenue(F.col("now")).alias("revenue"),
+        F.count_if(~F.col("now")).alias("rides_before"),
+        revenue(~F.col("now")).alias("revenue_before"),
+    )
+    groups = groups.withColumn("rides_change", F.col("rides") - F.col("rides_before"))
+    hour = Window.partitionBy("hour_start")
+    total = F.sum("rides_change").over(hour)
+    shares = groups.withColumns({"change_share": F.col("rides_change") / F.nullif(total, F.lit(0)), "in_hour": F.sum("rides").over(hour)})
+    return shares.where("in_hour > 0").drop("in_hour")
+
+
+VOLUME_CHANGE_CAUSES_SQL = f"""WITH {CLEAN_RECORDS_CTE}, both_weeks AS (
+    SELECT timezone('UTC', date_trunc('hour', timezone('UTC', event_time))) AS hour_start, city, status, fare, true AS now FROM clean
+    UNION ALL
+    SELECT timezone('UTC', date_trunc('hour', timezone('UTC', event_time)) + INTERVAL 7 DAY), city, status, fare, false FROM ride_archive
+), parts AS (
+    SELECT hour_start, city, status, count(*) FILTER (WHERE now) AS rides,
+           coalesce(sum(round(fare * 100)::BIGINT) FILTER (WHERE now), 0)::DOUBLE / 100 AS revenue,
+           count(*) FILTER (WHERE NOT now) AS rides_before,
+           coalesce(sum(round(fare * 100)::BIGINT) FILTER (WHERE NOT now), 0)::DOUBLE / 100 AS revenue_before
+    FROM both_weeks WHERE hour_start IN (SELECT hour_start FROM both_weeks WHERE now) GROUP BY ALL
+)
+SELECT *, rides - rides_before AS rides_change,
+       (rides - rides_before) / nullif(sum(rides - rides_before) OVER (PARTITION BY hour_start), 0)::DOUBLE AS change_share
+FROM parts"""

@@ -26,6 +26,6 @@ def backfill_metrics(
     metrics = ride_metrics(archive, window)
     run = f"backfill-{uuid.uuid4().hex}"
     metrics_table.write_batch(metrics, table_root, 0, run=run, files=None)
-    written = spark.read.parquet(metrics_table.batch_folder(table_root, 0, run)).select(*METRIC_KEY)
+    written = spark.read.parquet(metrics_table.batch_folder(spark, table_root, 0, run)).select(*METRIC_KEY)
     table = metrics_table.read_table(spark, table_root)
     return table.join(written, METRIC_KEY, "left_semi").drop("batch_id")

@@ -67,10 +67,15 @@ def compact_all(spark: SparkSession, source: str, target: str, files: int = 2) -
     so a day's rows reach at most ``files`` write tasks and every day is
     written in parallel with the others.
     """
+    _check_separate(spark, source, target)
+    compact_rows(spark.read.parquet(source), target, files)
+
+
+def compact_rows(archive: DataFrame, target: str, files: int = 2) -> None:
+    """Write archive rows into ``target``, replacing the days that they have there."""
     if files < 1:
         raise ValueError("files must be at least 1")
-    _check_separate(spark, source, target)
-    archive = spark.read.parquet(source).select(*ARCHIVE_COLUMNS)
+    archive = archive.select(*ARCHIVE_COLUMNS)
     slot = F.pmod(F.xxhash64(*ARCHIVE_COLUMNS), F.lit(files))
     spread = archive.withColumn("_slot", slot).repartition("date", "_slot").drop("_slot")
     _writer(spread).parquet(target)

@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from fareflow.functions.payload import is_json_object, parse_instant, parse_payload
 from fareflow.operators.ingest import clean_records, parse_payloads, rejected_messages
 from tests.messages import MISSING, frame, payload, to_df
 
@@ -80,3 +82,29 @@ def test_raw_fields_stay_text(spark):
     row = parse_payloads(messages).collect()[0]
     assert row.event_time == "1704067210"
     assert row.fare == 7.0
+
+
+def test_only_text_counts_as_text_and_nothing_follows_the_object(spark):
+    """Payloads made up for the test: (payload, city, fare, whether it is one JSON object)."""
+    cases = [
+        ('{"city": "A", "fare": 1}', "A", 1.0, True),
+        ('{"city": 5, "fare": 1}', None, 1.0, True),
+        ('{"city": {"a": 1}, "fare": 1} \n', None, 1.0, True),
+        ('{"city": null, "fare": "1"}', None, None, True),
+        ('{"city": "A", "fare": 1} xyz', None, None, False),
+        ('{"city": "A", "fare": 1}{"city": "B"}', None, None, False),
+        ('{"city": "A", "fare": 1},{"city": "B"}', None, None, False),
+        ('{"city": "A", "fare": 1}]', None, None, False),
+        ("[]", None, None, False),
+        ("", None, None, False),
+        (None, None, None, False),
+    ]
+    frame = spark.createDataFrame([(case[0],) for case in cases], "text string")
+    parsed = frame.select("text", parse_payload(F.col("text")).alias("p"), F.coalesce(is_json_object(F.col("text")), F.lit(False)).alias("one"))
+    assert [(r.text, r.p and r.p.city, r.p and r.p.fare, r.one) for r in parsed.collect()] == cases
+
+
+def test_zones_of_whole_hours(spark):
+    times = {"2024-01-01T10:00:00+05": "2024-01-01 05:00:00", "2024-01-01T10:00-03": "2024-01-01 13:00:00", "2024-01-01": None, "2024-01-01T10:00:00": None}
+    frame = spark.createDataFrame([(text,) for text in times], "text string")
+    assert {r.text: r.time for r in frame.select("text", parse_instant(F.col("text")).cast("string").alias("time")).collect()} == times

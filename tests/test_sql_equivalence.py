@@ -5,11 +5,16 @@ import os
 import pytest
 
 from fareflow import jobs
-from fareflow.operators import archive, cities, dashboard, history, ingest, metrics, publish, rides
+from fareflow.operators import archive, cities, dashboard, history, ingest, metrics, publish, rides, trips
 from fareflow.streaming import replay
 from tests.compare import duck, same_columns, same_rows
 
 CASES = {
+    "live_dashboard": dashboard.LIVE_DASHBOARD_SQL,
+    "nightly_catch_up": metrics.CAUGHT_UP_METRICS_SQL,
+    "driver_utilization": trips.DRIVER_UTILIZATION_SQL,
+    "driver_conflicts": trips.DRIVER_CONFLICTS_SQL,
+    "volume_change_causes": rides.VOLUME_CHANGE_CAUSES_SQL,
     "clean_rides": ingest.CLEAN_RIDES_SQL,
     "parse_payloads": ingest.PARSE_PAYLOADS_SQL,
     "rejected_messages": ingest.REJECTED_MESSAGES_SQL,
