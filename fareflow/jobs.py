@@ -47,7 +47,12 @@ def parse_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.rejected_messages(_messages(spark, root))
+    """Write the messages that cleaning drops to a quarantine table; return it read back."""
+    from fareflow.session import run_folder
+
+    quarantine = run_folder(spark, "quarantine")
+    ingest.rejected_messages(_messages(spark, root)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +161,9 @@ def recent_rows_newest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.dashboard_snapshot(_metrics(spark, root))
+    from fareflow.session import run_folder
+
+    return dashboard.dashboard_snapshot(_metrics(spark, root), staging=run_folder(spark, "dashboard-view"))
 
 
 def city_variants(spark: SparkSession, root: str) -> DataFrame:

@@ -244,14 +244,19 @@ def dashboard_snapshot(
     cities: Sequence[str] | None = None,
     win: int = DEFAULT_ROLLING_ROWS,
     n: int = DEFAULT_LISTING_ROWS,
+    staging: str | None = None,
 ) -> DataFrame:
     """Every panel of one dashboard refresh from a single read of the lookback.
 
-    Every panel is computed from the same small view, anew at each refresh. Panels are
+    With ``staging``, a new folder, the view is stored there once and all panels read
+    it; the metrics table is then read once and can't change between panels. Panels are
     returned together in long form: ``panel``, ``window_start``, ``minute``,
     ``city``, ``position``, ``measure`` and ``value``.
     """
     view = dashboard_view(metrics, as_of, minutes, cities)
+    if staging:
+        view.coalesce(1).write.parquet(staging)
+        view = view.sparkSession.read.parquet(staging)
 
     def long_form(panel: str, frame: DataFrame, measures: list[str]) -> DataFrame:
         cols = frame.columns

@@ -112,3 +112,9 @@ def test_literal_cutoff_reaches_the_scan(spark, data_dir):
     metrics = spark.read.parquet(os.path.join(data_dir, "sf0.001", "minute_metrics.parquet"))
     plan = d.lookback(metrics, "2026-03-02 00:00:00", 15)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(window_start), GreaterThanOrEqual(window_start" in plan
+
+
+def test_a_stored_view_gives_the_same_panels(spark, data_dir, scratch):
+    table = spark.read.parquet(f"{data_dir}/odd/minute_metrics.parquet")
+    direct, staged = d.dashboard_snapshot(table), d.dashboard_snapshot(table, staging=f"{scratch}/view")
+    assert sorted(map(repr, direct.collect())) == sorted(map(repr, staged.collect()))
