@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.operators import archive as archive_ops
-from fareflow.operators import cities, dashboard, history, ingest, metrics, publish, rides, trips
+from fareflow.operators import cities, dashboard, history, ingest, metrics, publish, rides, supply, trips
 from fareflow.session import use_utc
 from fareflow.sources import tables
 
@@ -402,3 +402,24 @@ def history_report(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "minute-summaries")
     minute_summaries(both).write.parquet(folder)
     return report(spark.read.parquet(folder))
+
+
+def driver_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary of the drivers of every day and city of topic and archive, and compare weeks by them."""
+    from fareflow.session import run_folder
+
+    columns = ["event_time", "city", "driver_id"]
+    both = ingest.clean_rides(_messages(spark, root), columns).unionAll(_archive(spark, root).select(*columns))
+    folder = run_folder(spark, "daily-drivers")
+    supply.daily_drivers(both).write.parquet(folder)
+    return supply.driver_retention(spark.read.parquet(folder))
+
+
+def dynamic_pricing(spark: SparkSession, root: str) -> DataFrame:
+    return supply.dynamic_pricing(ingest.clean_rides(_messages(spark, root), ["event_time", "city", "driver_id"]), _archive(spark, root))
+
+
+def payload_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    from fareflow.session import run_folder
+
+    return ingest.payload_schema_drift(_messages(spark, root), staging=run_folder(spark, "payload-keys"))

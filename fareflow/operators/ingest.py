@@ -18,8 +18,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareflow.functions.payload import (
+    JSON_OPTIONS,
     decode_utf8,
     is_json_object,
     parse_instant,
@@ -111,6 +113,43 @@ def clean_records_with_extras(messages: DataFrame, columns: list[str]) -> DataFr
     return clean.select(*dict.fromkeys([*RECORD_KEY, *columns])).distinct()
 
 
+#: JSON types of values by the first word of their variant type; all others are numbers.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def payload_schema_drift(messages: DataFrame, staging: str) -> DataFrame:
+    """Every top-level payload key and JSON type: records, their share of all readable objects, first and last arrival.
+
+    ``expected`` tells whether the key is one of the eight ride fields with null or a value of its
+    declared type. Each record counts once; payloads that are not one readable JSON object are
+    ignored. The counts are stored in the new folder ``staging``, so payloads are parsed once.
+    """
+    text = decode_utf8(F.col("value"))
+    held = F.map_entries(F.from_json(text, "map<string, variant>", JSON_OPTIONS))
+    types = F.create_map(*[F.lit(word) for pair in JSON_TYPES.items() for word in pair])
+
+    def key_and_type(entry: Column) -> Column:
+        word = F.regexp_extract(F.schema_of_variant(entry["value"]), "^[A-Z]+", 0)
+        return F.struct(entry["key"].alias("key"), F.coalesce(F.try_element_at(types, word), F.lit("number")).alias("type"))
+
+    # An entry without a key stands for the object itself.
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit("object").alias("type")))
+    objects = messages.where(is_json_object(text))
+    objects = objects.select(*RECORD_KEY, "broker_ts", F.concat(whole, F.transform(held, key_and_type)).alias("entries")).distinct()
+    counts = objects.select("broker_ts", F.inline("entries")).groupBy("key", "type").agg(
+        F.count("*").alias("records"), F.min("broker_ts").alias("first_seen"), F.max("broker_ts").alias("last_seen")
+    )
+    counts.write.parquet(staging)
+    counts = messages.sparkSession.read.parquet(staging)
+    total = counts.where("key is null").select("records").scalar()
+    declared = {f.name: "string" if f.dataType == T.StringType() else "number" for f in PAYLOAD_SCHEMA.fields}
+    fitting = F.create_map(*[F.lit(word) for pair in declared.items() for word in pair])
+    expected = F.coalesce(F.col("type").isin("null", F.try_element_at(fitting, F.col("key"))), F.lit(False))
+    expected = expected & F.col("key").isin(*declared)
+    share = (F.col("records") / total).alias("share")
+    return counts.where("key is not null").select("key", "type", "records", share, "first_seen", "last_seen", expected.alias("expected"))
+
+
 def app_version_health(messages: DataFrame) -> DataFrame:
     """Ingest health per producer ``app_version`` (an optional payload key; NULL when absent).
 
@@ -293,6 +332,20 @@ clean AS (
     WHERE event_time IS NOT NULL AND city IS NOT NULL AND fare IS NOT NULL
 )"""
 
+PAYLOAD_SCHEMA_DRIFT_SQL = f"""WITH {PARSED_RECORDS_CTE}, objects AS (
+    SELECT topic_partition, msg_offset, broker_ts, j FROM parsed WHERE j IS NOT NULL
+), entries AS (
+    SELECT DISTINCT topic_partition, msg_offset, broker_ts, e.key,
+           CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                       WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type
+    FROM objects, json_each(j) e
+)
+SELECT key, type, count(*) AS records, count(*) / (SELECT count(*) FROM objects) AS share,
+       min(broker_ts) AS first_seen, max(broker_ts) AS last_seen,
+       key IN ('ride_id', 'driver_id', 'fare') AND type IN ('null', 'number')
+       OR key IN ('event_time', 'city', 'pickup_ts', 'dropoff_ts', 'status') AND type IN ('null', 'string') AS expected
+FROM entries GROUP BY key, type"""
+
 CLEAN_RIDES_SQL = f"""WITH {CLEAN_RECORDS_CTE}
 SELECT event_time, ride_id, driver_id, city, pickup_ts, dropoff_ts, fare, status, duration_sec FROM clean"""
 

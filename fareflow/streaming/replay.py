@@ -132,6 +132,35 @@ GROUP BY ALL"""
 STREAM_METRICS_UPSERT_SQL = _kept_metrics_sql()
 
 
+def _drop_impact_sql() -> str:
+    from fareflow.operators.metrics import WINDOW_METRICS_SQL
+
+    return f"""WITH kept AS ({STREAM_METRICS_UPSERT_SQL}), complete AS ({WINDOW_METRICS_SQL})
+SELECT window_start, window_end, city, coalesce(k.events, 0) AS events, k.avg_fare, k.p95_fare, k.avg_duration_sec,
+       c.events AS full_events, c.avg_fare AS full_avg_fare, c.p95_fare AS full_p95_fare,
+       c.avg_duration_sec AS full_avg_duration_sec, c.events - coalesce(k.events, 0) AS dropped_events
+FROM complete c LEFT JOIN kept k USING (window_start, window_end, city)
+WHERE c.events > coalesce(k.events, 0)"""
+
+
+# What dropping late rides changed in the metrics table.
+DROP_IMPACT_SQL = _drop_impact_sql()
+
+
+def _state_audit_sql() -> str:
+    from fareflow.operators.ingest import CLEAN_RECORDS_CTE
+
+    return f"""WITH kept AS ({STREAM_METRICS_UPSERT_SQL}), newest AS (
+    WITH {CLEAN_RECORDS_CTE} SELECT max(event_time) - INTERVAL 30 SECOND AS watermark FROM clean
+), judged AS (SELECT *, window_end > watermark AS open FROM kept, newest)
+SELECT window_start, window_end, city, events AS table_events, CASE WHEN open THEN events END AS state_events, open, true AS agrees
+FROM judged"""
+
+
+# A sound run's stored state beside its metrics table.
+STATE_AUDIT_SQL = _state_audit_sql()
+
+
 def _archive_sql() -> str:
     from fareflow.operators.ingest import CLEAN_RECORDS_CTE
 

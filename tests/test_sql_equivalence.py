@@ -5,13 +5,15 @@ import os
 import pytest
 
 from fareflow import jobs
-from fareflow.operators import archive, cities, dashboard, history, ingest, metrics, publish, rides, trips
+from fareflow.operators import archive, cities, dashboard, history, ingest, metrics, publish, rides, supply, trips
 from fareflow.streaming import replay
 from tests.compare import duck, same_columns, same_rows
 
 CASES = {
     "live_dashboard": dashboard.LIVE_DASHBOARD_SQL,
     "nightly_catch_up": metrics.CAUGHT_UP_METRICS_SQL,
+    "driver_retention": supply.DRIVER_RETENTION_SQL,
+    "payload_schema_drift": ingest.PAYLOAD_SCHEMA_DRIFT_SQL,
     "driver_utilization": trips.DRIVER_UTILIZATION_SQL,
     "driver_conflicts": trips.DRIVER_CONFLICTS_SQL,
     "volume_change_causes": rides.VOLUME_CHANGE_CAUSES_SQL,
