@@ -20,6 +20,9 @@ from fareflow.llm.slots import filled_slots, in_slots
 from fareflow.llm.words import SLICE_BYTES, WHITE_SPACE, TextSlice, mix, running_hash, shingle_sets, span_hash, text_slices
 from fareflow.session import run_folder
 
+#: Texts that a worker holds as Python strings while it cuts lines.
+TEXTS_AT_ONCE = 100
+
 
 def _lines(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and end byte of every line, and each text's first line."""
@@ -319,11 +322,14 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 1, min_bytes: int = 2
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        kept = []
-        for text, cut in zip(texts.to_pylist(), cuts.to_pylist(), strict=True):
-            dropped = set(cut or ())
-            kept.append("\n".join(line for at, line in enumerate(text.split("\n")) if at not in dropped) if dropped else text)
-        return pa.array(kept, pa.string())
+        def shortened(text: str, dropped: set[int]) -> str:
+            return "\n".join(line for at, line in enumerate(text.split("\n")) if at not in dropped) if dropped else text
+
+        kept = [texts.slice(0, 0)]
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            some = zip(texts.slice(at, TEXTS_AT_ONCE).to_pylist(), cuts.slice(at, TEXTS_AT_ONCE).to_pylist(), strict=True)
+            kept.append(pa.array([shortened(text, set(cut or ())) for text, cut in some], texts.type))
+        return pa.concat_arrays(kept)
 
     cuts.write.parquet(f"{folder}/cuts")
     cuts = spark.read.parquet(f"{folder}/cuts")
