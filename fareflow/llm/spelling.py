@@ -123,8 +123,8 @@ def rarest_apart(grams: list[tuple[str, int]], frequent: dict[str, int]) -> tupl
     return best[1], best[2]
 
 
-def _near_words(words: DataFrame, folder: str) -> DataFrame:
-    """``word`` and ``other`` with their ``n`` and ``other_n``, both ways round, of all words one edit apart.
+def _words_met(words: DataFrame) -> DataFrame:
+    """``word`` and ``other`` with their ``n`` and ``other_n`` of words one edit apart; a pair can come twice.
 
     Words look for others as long as themselves, or one letter longer. To be found by a
     shorter word, a word is also split as that one is.
@@ -154,8 +154,14 @@ def _near_words(words: DataFrame, folder: str) -> DataFrame:
     index = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.explode(held("word")).alias("one"))
     index = index.select(key, "other", "other_n")
     probes = words.select("word", "n", F.explode(sought("word")).alias("one")).select(key, "word", "n", "one.longer")
-    met = probes.join(index, "key").where("longer or word < other").where(F.levenshtein("word", "other", 1) == 1)
-    met.select("word", "n", "other", "other_n").write.parquet(f"{folder}/near")
+    # The index has many rows a word, but Spark judges its size by that of the words and would broadcast it.
+    met = probes.join(index.hint("merge"), "key").where("longer or word < other").where(F.levenshtein("word", "other", 1) == 1)
+    return met.select("word", "n", "other", "other_n")
+
+
+def _near_words(words: DataFrame, folder: str) -> DataFrame:
+    """``word`` and ``other`` with their ``n`` and ``other_n``, both ways round, of all words one edit apart."""
+    _words_met(words).write.parquet(f"{folder}/near")
     near = words.sparkSession.read.parquet(f"{folder}/near")
     back = near.select(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))
     return near.union(back).distinct()

@@ -71,3 +71,10 @@ def test_words_of_long_and_odd_texts(spark, monkeypatch):
 def test_no_words(spark):
     nothing = count_words(spark.createDataFrame([], "text string"))
     assert nothing.collect() == [] and group_spellings(nothing).collect() == []
+
+
+def test_the_gram_index_is_never_broadcast(spark):
+    words = spark.createDataFrame([("letters", 9), ("lettres", 2), ("leters", 1)], "word string, n bigint")
+    met = spelling._words_met(words)
+    assert {(r.word, r.other) for r in met.collect()} == {("leters", "letters")}
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
