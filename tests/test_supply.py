@@ -80,5 +80,11 @@ def test_payload_keys_and_types(spark, scratch):
     }
 
 
+def test_records_with_the_same_payload_keys_are_told_apart_by_one_hash(spark, scratch):
+    landed = to_df(spark, frame([json.dumps({"city": "A", "fare": fare}).encode() for fare in range(30)]))
+    assert {r.records for r in payload_schema_drift(landed, f"{scratch}/keys").collect()} == {30}
+    assert spark.read.parquet(f"{scratch}/keys/objects").select("form").distinct().count() == 1
+
+
 def test_payload_keys_without_objects(spark, scratch):
     assert payload_schema_drift(to_df(spark, frame([b"[]", None])), f"{scratch}/keys").collect() == []
