@@ -12,6 +12,7 @@ from fareflow.plans import compaction
 from fareflow.plans.history_store import store_history
 from fareflow.sources import fs, metrics_table
 from fareflow.sources.tables import table_path
+from fareflow.streaming import sinks
 
 
 def _multiset(df):
@@ -67,6 +68,28 @@ def _metric_rows(spark, events):
     )
 
 
+@pytest.mark.parametrize("writer", [sinks.upsert_changes, sinks.append_history])
+def test_a_batch_is_counted_as_it_is_stored(spark, scratch, writer):
+    """One job for each batch that has rows, as streams run it: without adaptive execution."""
+    context, adaptive = spark.sparkContext, spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    context.setJobGroup(scratch, "store a batch")
+    try:
+        writer(f"{scratch}/table")(_metric_rows(spark, 3), 0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(context.statusTracker().getJobIdsForGroup(scratch)) == 1
+
+    store = writer(f"{scratch}/table", f"{scratch}/report")
+    store(_metric_rows(spark, 4), 1)
+    store(_metric_rows(spark, 5).limit(0), 2)
+    report = spark.read.parquet(f"{scratch}/report").orderBy("batch_id").collect()
+    assert [(r.batch_id, r.rows, r.written) for r in report] == [(1, 1, True), (2, 0, False)]
+    assert sorted(r.batch_id for r in metrics_table.read_versions(spark, f"{scratch}/table").collect()) == [0, 1]
+    assert not fs.exists(spark, metrics_table.batch_folder(spark, f"{scratch}/table", 2))
+
+
 def test_keyed_table_upsert(spark, scratch):
     root = os.path.join(scratch, "metrics")
     assert metrics_table.read_table(spark, root).count() == 0  # created if absent
