@@ -12,7 +12,7 @@ from fareflow.plans import compaction
 from fareflow.plans.history_store import store_history
 from fareflow.sources import fs, metrics_table
 from fareflow.sources.tables import table_path
-from fareflow.streaming import sinks
+from fareflow.streaming import pipeline, sinks
 
 
 def _multiset(df):
@@ -90,6 +90,24 @@ def test_a_batch_is_counted_as_it_is_stored(spark, scratch, writer):
     assert not fs.exists(spark, metrics_table.batch_folder(spark, f"{scratch}/table", 2))
 
 
+def test_settings_hold_until_a_query_has_its_sources(spark):
+    """A stand-in for a query that is still setting up its sources when its start returns."""
+    key, seen = "spark.sql.streaming.noDataMicroBatches.enabled", []
+
+    class Query:
+        isActive = True
+
+        @property
+        def status(self):
+            seen.append(spark.conf.get(key))
+            return {"message": "Initializing sources" if len(seen) < 3 else "Waiting for data to arrive"}
+
+    before = spark.conf.get(key)
+    pipeline.with_settings(spark, {key: "false"}, Query)
+    assert seen == ["false"] * 3
+    assert spark.conf.get(key) == before == "true"
+
+
 def test_keyed_table_upsert(spark, scratch):
     root = os.path.join(scratch, "metrics")
     assert metrics_table.read_table(spark, root).count() == 0  # created if absent
