@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fareflow.llm.common_words import COMMON_WORDS
+from fareflow.llm.slots import filled_slots, in_slots
 from fareflow.llm.words import NO_LETTER, TextSlice, running_hash, span_hash, split_words, text_slices
 
 BUCKETS = 1 << 16
@@ -292,12 +293,23 @@ def _labelled_texts(documents: DataFrame, labels: DataFrame, partition_rows: int
     """``text``, ``label`` and ``held`` (a quarter of them) of all labelled documents.
 
     Partitions and their order depend on the rows alone, not on the cluster, and so does
-    what is learnt from them. As an RDD the joined texts are shuffled once for all passes.
+    what is learnt from them. Texts are shuffled once, whatever the number of labels: both
+    tables are dealt by ``doc_id`` before they are joined, and all passes read that one shuffle.
+    Most texts without a label are left out before it.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
+    doc_id = F.col("doc_id").cast(documents.schema["doc_id"].dataType)
+    known = labels.select(doc_id.alias("doc_id"), F.col("toxic").cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
     partitions = max(1, -(-known.count() // partition_rows))
-    texts = documents.select("doc_id", "text").where("text is not null").join(known.distinct(), "doc_id")
-    mixed = texts.repartition(partitions, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "label", F.xxhash64("text"))
+    filled = filled_slots(known.select(F.xxhash64("doc_id").alias("hash")), "hash")
+
+    @F.arrow_udf("boolean")
+    def may_have_label(hashes: pa.Array) -> pa.Array:
+        return pa.array(in_slots(hashes.to_numpy().view(np.uint64), filled))
+
+    texts = documents.select("doc_id", "text").where("text is not null").where(may_have_label(F.xxhash64("doc_id")))
+    texts = texts.repartition(partitions, "doc_id")
+    mixed = texts.join(known.repartition(partitions, "doc_id").distinct(), "doc_id")
+    mixed = mixed.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "label", F.xxhash64("text"))
     return mixed.select("text", "label", (F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(4)) == 0).alias("held")).rdd
 
 
